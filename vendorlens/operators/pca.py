@@ -140,25 +140,33 @@ def _model_schema(key_type: T.DataType) -> T.StructType:
     ])
 
 
-def fit_group_models(df: DataFrame, key: str, vector: str, weight: str | None = None,
-                     split_rows: int = SPLIT_ROWS) -> DataFrame:
-    """Fit one model per group over usable rows of ``df``.
-
-    ``df`` must hold only usable vectors (see :func:`finite_vector`); NULL
-    keys are ignored. ``weight`` counts repeated rows. A group whose vectors
-    differ in length raises an error when the plan runs.
+def collapse_vectors(df: DataFrame, key: str, vector: str, weight: str | None = None) -> DataFrame:
+    """Identical (group, vector) rows as one row with their summed weight.
 
-    Returns ``(key, n, d, mean, std, axis1, axis2, eig1, eig2)``; groups with
-    one row or one dimension have NULL axes and are left unscored.
+    A map-side combined aggregate: copies of one vector shrink before the
+    shuffle, however many there are. NULL keys are dropped. Materialised,
+    since the fit, the scoring and the threshold all read it.
     """
-    key_type = df.schema[key].dataType
     w = F.col(weight).cast("double") if weight else F.lit(1.0)
-    # Collapse identical vectors of a group into one weighted row.
     rows = (df.where(F.col(key).isNotNull())
-            .select(F.col(key).alias("_key"), F.col(vector).cast("array<double>").alias("_vec"), w.alias("_w"))
-            .groupBy("_key", "_vec").agg(F.sum("_w").alias("_w")))
-    rows = materialize(rows)
+            .select(F.col(key).alias(key), F.col(vector).cast("array<double>").alias("_vec"), w.alias("_w"))
+            .groupBy(key, "_vec").agg(F.sum("_w").alias("_w")))
+    return materialize(rows)
+
+
+def fit_collapsed(rows: DataFrame, key: str, split_rows: int = SPLIT_ROWS) -> DataFrame:
+    """Fit one model per group from :func:`collapse_vectors` output."""
+    key_type = rows.schema[key].dataType
+    merged = _merged(rows, key, split_rows)
+    models = merged.mapInPandas(_solve_models, _model_schema(key_type))
+    return materialize(models.withColumnRenamed("_key", key))
+
 
+def _merged(rows: DataFrame, key: str, split_rows: int) -> DataFrame:
+    """Moments per group: partial moments of bounded hash splits, merged by
+    distributed sums for groups with several splits."""
+    key_type = rows.schema[key].dataType
+    rows = rows.withColumnRenamed(key, "_key")
     sizes = (rows.groupBy("_key")
              .agg(F.count(F.lit(1)).alias("_rows"),
                   F.min(F.size("_vec")).alias("_dmin"), F.max(F.size("_vec")).alias("_dmax"))
@@ -196,10 +204,100 @@ def fit_group_models(df: DataFrame, key: str, vector: str, weight: str | None =
                             F.slice(F.transform("_e", lambda e: e["_mn"]), 1, F.col("d")).alias("mn"),
                             F.slice(F.transform("_e", lambda e: e["_mx"]), 1, F.col("d")).alias("mx")))
     weights = multi.groupBy("_key").agg(F.sum("n").alias("n"))
-    merged = single.unionByName(merged_multi.join(weights, "_key"))
+    return single.unionByName(merged_multi.join(weights, "_key"))
 
-    models = merged.mapInPandas(_solve_models, _model_schema(key_type))
-    return materialize(models.withColumnRenamed("_key", key))
+
+def _power_schema(key_type: T.DataType) -> T.StructType:
+    return T.StructType([
+        T.StructField("_key", key_type),
+        T.StructField("component", T.IntegerType()),
+        T.StructField("eigenvalue", T.DoubleType()),
+        T.StructField("axis", T.ArrayType(T.DoubleType())),
+        T.StructField("rounds", T.IntegerType()),
+        T.StructField("converged", T.BooleanType()),
+    ])
+
+
+def power_axes(c: np.ndarray, components: int = 2, tol: float = 1e-10, max_rounds: int = 1000):
+    """Leading eigenpairs of a symmetric matrix by power iteration with
+    deflation. Each round multiplies, normalises and signs the vector so its
+    largest-magnitude element is positive; it stops when no element moves by
+    more than ``tol`` or after ``max_rounds`` rounds."""
+    d = c.shape[0]
+    rng = np.random.default_rng(0)
+    out = []
+    m = c.copy()
+    for comp in range(1, components + 1):
+        v = _orient(rng.standard_normal(d))
+        v /= np.linalg.norm(v)
+        converged = False
+        rounds = 0
+        while rounds < max_rounds:
+            rounds += 1
+            w = m @ v
+            norm = np.linalg.norm(w)
+            if norm == 0.0:
+                converged = True
+                break
+            w = _orient(w / norm)
+            if np.max(np.abs(w - v)) <= tol:
+                v = w
+                converged = True
+                break
+            v = w
+        lam = float(v @ m @ v)
+        out.append((comp, lam, v, rounds, converged))
+        m = m - lam * np.outer(v, v)
+    return out
+
+
+def _solve_power(batches):
+    for pdf in batches:
+        rows = []
+        cols = [pdf[c].tolist() for c in ("_key", "n", "d", "s1", "s2", "mn", "mx")]
+        for key, n, d, s1, s2, mn, mx in zip(*cols):
+            n, d = float(n), int(d)
+            if n <= 1 or d <= 1:
+                continue
+            mean = np.asarray(s1, dtype=np.float64) / n
+            cov = np.asarray(s2, dtype=np.float64).reshape(d, d) / n - np.outer(mean, mean)
+            std = np.sqrt(np.clip(np.diag(cov).copy(), 0.0, None))
+            std = np.where(np.asarray(mn) == np.asarray(mx), 0.0, std)
+            inv = np.where(std > 0, 1.0 / np.where(std > 0, std, 1.0), 0.0)
+            corr = cov * np.outer(inv, inv)
+            corr = (corr + corr.T) / 2.0
+            for comp, lam, v, rounds, conv in power_axes(corr):
+                rows.append((key, comp, lam, v.tolist(), rounds, conv))
+        yield pd.DataFrame(rows, columns=["_key", "component", "eigenvalue", "axis", "rounds", "converged"])
+
+
+def merged_moments(rows: DataFrame, key: str, split_rows: int = SPLIT_ROWS) -> DataFrame:
+    """Per-group (n, d, s1, s2, mn, mx) of :func:`collapse_vectors` output."""
+    return _merged(rows, key, split_rows)
+
+
+def power_iteration_axes(df: DataFrame, key: str, vector: str, split_rows: int = SPLIT_ROWS) -> DataFrame:
+    """(key, component, eigenvalue, axis, rounds, converged) for the two
+    leading axes of each group's standardised vectors, by power iteration."""
+    usable = df.where(F.col(key).isNotNull() & finite_vector(vector))
+    rows = collapse_vectors(usable, key, vector)
+    key_type = rows.schema[key].dataType
+    merged = merged_moments(rows, key, split_rows)
+    return merged.mapInPandas(_solve_power, _power_schema(key_type)).withColumnRenamed("_key", key)
+
+
+def fit_group_models(df: DataFrame, key: str, vector: str, weight: str | None = None,
+                     split_rows: int = SPLIT_ROWS) -> DataFrame:
+    """Fit one model per group over usable rows of ``df``.
+
+    ``df`` must hold only usable vectors (see :func:`finite_vector`); NULL
+    keys are ignored. ``weight`` counts repeated rows. A group whose vectors
+    differ in length raises an error when the plan runs.
+
+    Returns ``(key, n, d, mean, std, axis1, axis2, eig1, eig2)``; groups with
+    one row or one dimension have NULL axes and are left unscored.
+    """
+    return fit_collapsed(collapse_vectors(df, key, vector, weight), key, split_rows)
 
 
 def standardized(vec: Column, mean: Column, std: Column) -> Column:
