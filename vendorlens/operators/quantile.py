@@ -3,10 +3,13 @@
 The threshold of a group with ``n`` (weighted) values is the value at
 0-based position ``p = q (n - 1)`` of its ascending values, interpolated
 between positions ``floor(p)`` and ``ceil(p)``, as NumPy's default
-percentile does.
+percentile does. Weights are counts of repeated values.
 
-Sorting a whole group in one task does not scale when one group holds a large
-share of the rows. Instead each refinement round buckets the candidate values
+Groups with at most ``map_limit`` distinct values use Spark's ``percentile``
+aggregate, which combines (value, count) maps map-side, so its memory per
+group is bounded by the group's distinct values, not its rows. A group with
+more distinct values than that would not fit one task's map, and for those
+groups each refinement round buckets the candidate values
 of every group into ``buckets`` equal ranges between the current lower and
 upper bounds, counts each bucket (a small distributed aggregate), and keeps
 only the buckets holding the two wanted ranks. After a few rounds each group
@@ -19,10 +22,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vendorlens.operators.joins import join_small
 from vendorlens.session import materialize
 
 DEFAULT_ROUNDS = 2
 DEFAULT_BUCKETS = 1024
+# Largest number of distinct values per group handled by one task's map.
+DEFAULT_MAP_LIMIT = 1_000_000
 
 
 def _targets(q: float):
@@ -45,12 +51,34 @@ def weighted_values(df: DataFrame, key: str, value: str, weight: str | None = No
 
 def exact_group_percentile(df: DataFrame, key: str, value: str, q: float = 0.99,
                            weight: str | None = None, rounds: int = DEFAULT_ROUNDS,
-                           buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                           buckets: int = DEFAULT_BUCKETS, map_limit: int = DEFAULT_MAP_LIMIT) -> DataFrame:
     """One row per group with a non-NULL value: ``key, n, threshold``.
 
     ``n`` is the (weighted) number of values. Repeated values all count.
     """
-    base = materialize(weighted_values(df, key, value, weight))
+    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
+    rows = (df.where(F.col(key).isNotNull() & F.col(value).isNotNull())
+            .select(F.col(key).alias("_k"), F.col(value).cast("double").alias("_v"), w.alias("_w")))
+    wide = (rows.groupBy("_k").agg(F.approx_count_distinct("_v", 0.05).alias("_nd"))
+            .where(F.col("_nd") > F.lit(map_limit * 0.8)).select("_k"))
+    wide = materialize(wide)
+
+    def mapped(part: DataFrame) -> DataFrame:
+        return (part.groupBy("_k")
+                .agg(F.sum("_w").alias("n"), F.percentile("_v", F.lit(q), F.col("_w")).alias("threshold"))
+                .select(F.col("_k").alias(key), F.col("n").cast("long").alias("n"), "threshold"))
+
+    if wide.isEmpty():
+        return mapped(rows)
+    narrow = mapped(join_small(rows, wide, "_k", how="left_anti"))
+    big = join_small(rows, wide, "_k", how="left_semi")
+    refined = _refined_percentile(big, key, q, rounds, buckets)
+    return narrow.unionByName(refined)
+
+
+def _refined_percentile(rows: DataFrame, key: str, q: float, rounds: int, buckets: int) -> DataFrame:
+    """Bucket refinement for groups with very many distinct values."""
+    base = materialize(rows.groupBy("_k", "_v").agg(F.sum("_w").cast("double").alias("_w")))
     p, r_lo, r_hi = _targets(q)
     state = (base.groupBy("_k")
              .agg(F.sum("_w").alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))

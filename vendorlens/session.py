@@ -75,7 +75,12 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     if shared_root(df.sparkSession) is None:
         return df.persist(StorageLevel.MEMORY_AND_DISK)
-    return df.checkpoint(eager=True)
+    # Writing a checkpoint runs the plan a second time unless it is cached,
+    # so the rows are cached for the duration of the write.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
 
 
 def scratch_database(spark: SparkSession, prefix: str = "vendorlens") -> str:
