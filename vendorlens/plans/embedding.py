@@ -131,3 +131,29 @@ def embedded_rows(spark: SparkSession, data_dir: str, embedder=None) -> DataFram
     rows = embedding_text_rows(spark, data_dir)
     return embed_distinct(rows, TEXT, embedder or HashingEmbedder(), VECTOR)
 
+
+
+# Reference SQL (DuckDB dialect) for the embedding text and the hashing
+# embedder: tokens are the runs of [a-z0-9] in the lower-cased text.
+EMBEDDING_TEXT_SQL = """
+SELECT *, VENDOR_NAME || '_' || PSG_Description AS embedding_input_string FROM purchase_orders
+"""
+
+EMBED_TEXT_SQL = """
+WITH t AS (
+  SELECT DISTINCT VENDOR_NAME || '_' || PSG_Description AS embedding_input_string
+  FROM purchase_orders WHERE VENDOR_NAME IS NOT NULL AND PSG_Description IS NOT NULL),
+tok AS (
+  SELECT embedding_input_string, unnest(regexp_extract_all(lower(embedding_input_string), '[a-z0-9]+')) AS token
+  FROM t),
+dims AS (SELECT range AS j FROM range(16)),
+s AS (
+  SELECT t.embedding_input_string, dims.j,
+         coalesce(sum(CAST(('0x' || substr(md5(tok.token || ':' || CAST(dims.j AS VARCHAR)), 1, 4)) AS INTEGER)
+                      / 32768.0 - 1.0), 0.0) AS v
+  FROM t CROSS JOIN dims
+  LEFT JOIN tok ON tok.embedding_input_string = t.embedding_input_string
+  GROUP BY t.embedding_input_string, dims.j)
+SELECT embedding_input_string, list(CAST(v AS DOUBLE) ORDER BY j) AS embedding_output
+FROM s GROUP BY embedding_input_string
+"""

@@ -138,3 +138,33 @@ def label_set_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.sum("_negative"), F.lit(0)).cast("long").alias("n_negative"),
         F.coalesce(F.sum(F.when(has_text, F.col("_rows") - 1)), F.lit(0)).cast("long").alias("n_repeated"),
         F.max(F.when(F.col("_max_items") >= 0, F.col("_max_items"))).cast("int").alias("max_items"))
+
+
+# Reference SQL (DuckDB dialect) for the metric and label queries.
+CLASSIFIER_METRICS_SQL = """
+WITH c AS (
+  SELECT count(*) FILTER (WHERE quality = 1 AND 1 - toxic = 1) AS tp,
+         count(*) FILTER (WHERE quality = 0 AND 1 - toxic = 1) AS fp,
+         count(*) FILTER (WHERE quality = 1 AND 1 - toxic = 0) AS fn,
+         count(*) FILTER (WHERE quality = 0 AND 1 - toxic = 0) AS tn,
+         count(*) FILTER (WHERE quality IS NULL OR toxic IS NULL) AS n_excluded
+  FROM labels)
+SELECT tp, fp, fn, tn, tp + fp + fn + tn AS n_examples,
+       (tp + tn) / nullif(tp + fp + fn + tn, 0) AS accuracy,
+       tp / nullif(tp + fp, 0) AS precision,
+       tp / nullif(tp + fn, 0) AS recall,
+       2 * (tp / nullif(tp + fp, 0)) * (tp / nullif(tp + fn, 0))
+         / nullif(tp / nullif(tp + fp, 0) + tp / nullif(tp + fn, 0), 0) AS f1,
+       n_excluded
+FROM c
+"""
+
+CONFLICTING_LABELS_SQL = """
+SELECT vendor, products, count(*) AS n_labels,
+       count(*) FILTER (WHERE ground_truth = 1) AS n_positive,
+       list_sort(list(list_id)) AS list_ids
+FROM labelled_lists
+WHERE products IS NOT NULL AND ground_truth IS NOT NULL
+GROUP BY vendor, products
+HAVING count(*) FILTER (WHERE ground_truth = 1) > 0 AND count(*) FILTER (WHERE ground_truth = 0) > 0
+"""

@@ -217,3 +217,98 @@ def upsert_purchase_corrections(spark: SparkSession, data_dir: str, batches: int
             batch = batch.where(F.col("extracted_at") < F.lit(lo + step * (i + 1)))
         merge_extract(spark, table, batch)
     return spark.table(table)
+
+
+# Reference SQL (DuckDB dialect) for the queries above, over tables
+# registered under their own names; tests compare each job with it.
+PURCHASE_COLUMN_LIST = ", ".join(PURCHASE_COLUMNS)
+
+DEDUPE_PURCHASES_SQL = f"""
+SELECT {PURCHASE_COLUMN_LIST}, count(*) AS n_copies
+FROM purchase_orders GROUP BY ALL
+"""
+
+TABLE_SCAN_SQL = """
+SELECT * FROM purchase_orders ORDER BY line_id, extracted_at LIMIT 5
+"""
+
+VENDOR_NAME_VARIANTS_SQL = """
+SELECT lower(trim(VENDOR_NAME)) AS vendor_key,
+       list_sort(list(DISTINCT VENDOR_NAME)) AS variants,
+       count(*) AS n_rows,
+       count(DISTINCT vendor_id) AS n_vendor_ids
+FROM purchase_orders WHERE VENDOR_NAME IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT VENDOR_NAME) >= 2
+"""
+
+PURCHASE_QUALITY_REPORT_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM purchase_orders),
+v AS (SELECT line_id FROM d GROUP BY line_id HAVING count(*) > 1)
+SELECT count(*) AS n_rows,
+       count(*) FILTER (WHERE VENDOR_NAME IS NULL) AS n_null_vendor,
+       count(*) FILTER (WHERE PSG_Description IS NULL) AS n_null_description,
+       count(*) FILTER (WHERE quantity IS NULL) AS n_null_quantity,
+       count(*) FILTER (WHERE psg_code IS NULL) AS n_null_psg_code,
+       count(*) FILTER (WHERE quantity < 0) AS n_credit,
+       count(*) - (SELECT count(*) FROM d) AS n_exact_repeats,
+       (SELECT count(*) FROM v) AS n_corrected_lines,
+       count(*) FILTER (WHERE extracted_at > CAST(order_date AS TIMESTAMP) + INTERVAL {LATE_DAYS} DAY) AS n_late,
+       count(DISTINCT VENDOR_NAME) - count(DISTINCT lower(trim(VENDOR_NAME))) AS n_name_variants
+FROM purchase_orders
+"""
+
+CATEGORY_MIX_BY_VENDOR_SQL = """
+WITH j AS (
+  SELECT p.VENDOR_NAME, g.category
+  FROM purchase_orders p LEFT JOIN product_groups g ON p.psg_code = g.psg_code
+  WHERE p.VENDOR_NAME IS NOT NULL)
+SELECT VENDOR_NAME, category, count(*) AS n_rows,
+       count(*) / sum(count(*)) OVER (PARTITION BY VENDOR_NAME) AS share
+FROM j GROUP BY VENDOR_NAME, category
+"""
+
+CATALOGUE_CATEGORY_SCREEN_SQL = """
+SELECT p.line_id, p.VENDOR_NAME, p.psg_code, g.psg_name, p.PSG_Description, p.order_date
+FROM purchase_orders p JOIN product_groups g ON p.psg_code = g.psg_code
+WHERE g.category = 'off_domain'
+"""
+
+USABLE_VECTOR_SQL = """embedding_output IS NOT NULL AND dims IS NOT NULL
+  AND len(embedding_output) = dims
+  AND coalesce(list_bool_and(list_transform(embedding_output, lambda x: x IS NOT NULL AND isfinite(x))), true)"""
+
+LATEST_TEXT_VECTORS_SQL = f"""
+SELECT embedding_input_string, model,
+       arg_max(dims, embedded_at) AS dims,
+       arg_max(embedding_output, embedded_at) AS embedding_output,
+       max(embedded_at) AS embedded_at
+FROM text_vectors WHERE {USABLE_VECTOR_SQL}
+GROUP BY embedding_input_string, model
+"""
+
+TEXTS_TO_EMBED_SQL = f"""
+WITH t AS (
+  SELECT VENDOR_NAME || '_' || PSG_Description AS embedding_input_string, count(*) AS n_rows
+  FROM purchase_orders WHERE VENDOR_NAME IS NOT NULL AND PSG_Description IS NOT NULL GROUP BY 1),
+c AS (
+  SELECT embedding_input_string, bool_or({USABLE_VECTOR_SQL}) AS ok
+  FROM text_vectors WHERE model = 'embed-large-v1' GROUP BY 1)
+SELECT t.embedding_input_string, t.n_rows,
+       CASE WHEN c.ok IS NULL THEN 'missing' ELSE 'invalid' END AS reason
+FROM t LEFT JOIN c USING (embedding_input_string)
+WHERE c.ok IS NULL OR NOT c.ok
+"""
+
+VECTOR_QUALITY_QUARANTINE_SQL = """
+SELECT embedding_input_string, model, embedded_at,
+  CASE WHEN embedding_output IS NULL THEN 'null_vector'
+       WHEN NOT coalesce(list_bool_and(list_transform(embedding_output,
+            lambda x: x IS NOT NULL AND isfinite(x))), true) THEN 'non_finite'
+       WHEN dims IS NULL OR len(embedding_output) <> dims THEN 'length_mismatch' END AS reason
+FROM text_vectors WHERE reason IS NOT NULL
+"""
+
+UPSERT_PURCHASE_CORRECTIONS_SQL = f"""
+SELECT DISTINCT ON (line_id) {PURCHASE_COLUMN_LIST}
+FROM purchase_orders ORDER BY line_id, extracted_at DESC
+"""

@@ -64,7 +64,7 @@ def dedupe_judge_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     r = _replies(spark, data_dir)
     counts = r.groupBy("request_id").agg(F.count_distinct("attempt").alias("n_attempts"),
                                          F.count(F.lit(1)).alias("n_logged"))
-    return final_replies(r).join(counts, "request_id")
+    return final_replies(r).join(counts, "request_id").select(*r.columns, "n_attempts", "n_logged")
 
 
 def verdict_table(replies: DataFrame) -> DataFrame:
@@ -156,3 +156,12 @@ def screen_judge_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size(j_items).cast("long").alias("n_judge"),
         F.size(F.array_intersect(s_items, j_items)).cast("long").alias("n_both"),
         "judge_flag")
+
+
+# Reference SQL (DuckDB dialect): final reply per request.
+DEDUPE_JUDGE_RETRIES_SQL = """
+WITH c AS (SELECT request_id, count(DISTINCT attempt) AS n_attempts, count(*) AS n_logged
+           FROM judge_replies GROUP BY request_id),
+f AS (SELECT DISTINCT ON (request_id) * FROM judge_replies ORDER BY request_id, attempt DESC, reply_id ASC)
+SELECT f.*, c.n_attempts, c.n_logged FROM f JOIN c USING (request_id)
+"""

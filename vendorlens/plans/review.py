@@ -139,3 +139,21 @@ def resume_review(spark: SparkSession, data_dir: str, judge=None, table: str | N
     lists = product_lists(scored_purchases(spark, data_dir))
     target = table or f"{scratch_database(spark)}.review_{uuid.uuid4().hex[:8]}"
     return resume_review_into(spark, lists, judge, target)
+
+
+# Reference SQL (DuckDB dialect): list sizes per vendor.
+OVERSIZED_PRODUCT_LISTS_SQL = """
+WITH d AS (
+  SELECT DISTINCT VENDOR_NAME, PSG_Description FROM purchase_orders
+  WHERE VENDOR_NAME IS NOT NULL AND PSG_Description IS NOT NULL),
+v AS (SELECT DISTINCT VENDOR_NAME FROM purchase_orders WHERE VENDOR_NAME IS NOT NULL),
+s AS (
+  SELECT v.VENDOR_NAME, count(d.PSG_Description) AS n_items,
+         coalesce(sum(length(d.PSG_Description)), 0) AS chars,
+         coalesce(max(length(d.PSG_Description)), 0) AS longest_item
+  FROM v LEFT JOIN d USING (VENDOR_NAME) GROUP BY v.VENDOR_NAME)
+SELECT VENDOR_NAME, n_items,
+       CASE WHEN n_items = 0 THEN 0 ELSE chars + n_items - 1 END AS list_chars,
+       CAST(longest_item AS INTEGER) AS longest_item
+FROM s WHERE CASE WHEN n_items = 0 THEN 0 ELSE chars + n_items - 1 END > 8000
+"""
