@@ -132,3 +132,34 @@ def test_flagship_counts(spark, sf0001):
     rows = pipeline.shared_order_anomalies(spark, sf0001).collect()
     assert len(rows) == 25
     assert len({r.VENDOR_NAME for r in rows}) == 6
+
+
+def test_split_fit_equals_single_fit(spark, sf001):
+    from vendorlens.operators.pca import collapse_vectors, fit_collapsed
+
+    rows = vectors.given_vectors(spark, sf001)
+    collapsed = collapse_vectors(rows, "label", "embedding")
+    one = {r.label: r for r in fit_collapsed(collapsed, "label").collect()}
+    many = {r.label: r for r in fit_collapsed(collapsed, "label", split_rows=7).collect()}
+    assert one.keys() == many.keys()
+    for k, a in one.items():
+        b = many[k]
+        assert a.n == b.n
+        np.testing.assert_allclose(a.mean, b.mean, rtol=1e-9, atol=1e-12)
+        np.testing.assert_allclose(a.std, b.std, rtol=1e-9, atol=1e-12)
+        np.testing.assert_allclose(a.axis1, b.axis1, rtol=1e-7, atol=1e-9)
+        np.testing.assert_allclose(a.axis2, b.axis2, rtol=1e-7, atol=1e-9)
+
+
+def test_weighted_equals_expanded(spark):
+    rng = np.random.default_rng(3)
+    base = rng.normal(size=(40, 5)).round(2)
+    counts = rng.integers(1, 4, size=40)
+    expanded = [("a", i, [float(x) for x in base[i]]) for i in range(40) for _ in range(counts[i])]
+    weighted = spark.createDataFrame([("a", i, [float(x) for x in base[i]], int(counts[i])) for i in range(40)],
+                                     "g string, id long, v array<double>, w long")
+    a = {r.id: r for r in screen_groups(_frame(spark, expanded), "g", "v").collect()}
+    b = {r.id: r for r in screen_groups(weighted, "g", "v", weight="w").collect()}
+    for i, r in b.items():
+        assert r.reconstruction_error == pytest.approx(a[i].reconstruction_error, rel=1e-9, abs=1e-12)
+        assert r.is_anomaly == a[i].is_anomaly

@@ -183,7 +183,11 @@ def _merged(rows: DataFrame, key: str, split_rows: int) -> DataFrame:
     partials = (salted.select("_key", "_split", "_vec", "_w")
                 .groupBy("_key", "_split")
                 .applyInPandas(_partial_moments, _partial_schema(key_type)))
-    partials = join_small(partials, sizes.select("_key", "_splits"), "_key")
+    if sizes.where(F.col("_splits") > 1).isEmpty():
+        # Every group fits one split: its partial moments are its moments.
+        return partials.select("_key", "n", "d", "s1", "s2", "mn", "mx")
+    # Both branches below read the partials; compute them once.
+    partials = materialize(join_small(partials, sizes.select("_key", "_splits"), "_key"))
 
     single = partials.where(F.col("_splits") == 1).select("_key", "n", "d", "s1", "s2", "mn", "mx")
     multi = partials.where(F.col("_splits") > 1)

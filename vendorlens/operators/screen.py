@@ -8,9 +8,12 @@ when its error is strictly above the group's interpolated ``q`` percentile.
 Rows without a usable vector, and groups with one usable row or one
 dimension, get NULL scores and are never flagged.
 
-The fit and the threshold run on distinct (group, vector) rows weighted by
-their number of copies, which equals the expanded result; every input row is
-then scored once by native expressions.
+Everything runs on distinct (group, vector) rows weighted by their number of
+copies, which equals the expanded result: the fit, the scoring and the
+threshold. Repeat purchases share a vector, so this is much smaller than the
+rows. The scores are then joined back to every row on (group, vector); the
+join is hashed on both, so a group holding a large share of the rows is
+spread over many partitions.
 """
 
 from __future__ import annotations
@@ -26,16 +29,29 @@ from vendorlens.session import materialize
 SCORE_COLUMNS = ["is_anomaly", "reconstruction_error", "pca1", "pca2"]
 
 
-def fit_screen(df: DataFrame, key: str, vector: str, q: float = 0.99, weight: str | None = None) -> DataFrame:
-    """Models with thresholds: ``key, n, d, mean, std, axis1, axis2, eig1,
-    eig2, n_scored, threshold`` for every group with a usable row."""
+def fit_and_score(df: DataFrame, key: str, vector: str, q: float = 0.99, weight: str | None = None):
+    """(fitted, scored_distinct): models with ``n_scored`` and ``threshold``
+    per group, and every distinct (group, vector) with its weight ``_w``,
+    scores and flag."""
     usable = df.where(F.col(key).isNotNull() & finite_vector(vector))
     collapsed = collapse_vectors(usable, key, vector, weight)
     models = fit_collapsed(collapsed, key)
-    distinct_scores = score_with_models(collapsed, models, key, "_vec")
+    distinct_scores = materialize(score_with_models(collapsed, models, key, "_vec"))
     thresholds = exact_group_percentile(distinct_scores, key, "reconstruction_error", q=q, weight="_w")
-    thresholds = thresholds.withColumnRenamed("n", "n_scored")
-    return materialize(models.join(thresholds, key, "left"))
+    thresholds = materialize(thresholds.withColumnRenamed("n", "n_scored"))
+    fitted = models.join(thresholds, key, "left")
+    thr = thresholds.select(F.col(key).alias("_tk"), F.col("threshold").alias("_thr"))
+    flagged = (join_small(distinct_scores, thr, (F.col(key), "_tk"), how="left")
+               .withColumn("is_anomaly", F.coalesce(F.col("reconstruction_error") > F.col("_thr"), F.lit(False)))
+               .drop("_tk", "_thr"))
+    return fitted, flagged
+
+
+def fit_screen(df: DataFrame, key: str, vector: str, q: float = 0.99, weight: str | None = None) -> DataFrame:
+    """Models with thresholds: ``key, n, d, mean, std, axis1, axis2, eig1,
+    eig2, n_scored, threshold`` for every group with a usable row."""
+    fitted, _ = fit_and_score(df, key, vector, q, weight)
+    return materialize(fitted)
 
 
 def apply_screen(df: DataFrame, fitted: DataFrame, key: str, vector: str, keep_z: bool = False) -> DataFrame:
@@ -47,9 +63,22 @@ def apply_screen(df: DataFrame, fitted: DataFrame, key: str, vector: str, keep_z
     return out.withColumn("is_anomaly", flag).drop("_tk", "_thr")
 
 
+def attach_scores(df: DataFrame, flagged: DataFrame, key: str, vector: str) -> DataFrame:
+    """Every row of ``df`` with a non-NULL key plus the scores of its
+    (group, vector); rows without a usable vector get NULL and false."""
+    scores = flagged.select(F.col(key).alias("_sk"), F.col("_vec").alias("_sv"), *SCORE_COLUMNS)
+    rows = df.where(F.col(key).isNotNull()).withColumn("_rv", F.col(vector).cast("array<double>"))
+    joined = rows.join(scores, (F.col(key) == F.col("_sk")) & (F.col("_rv") == F.col("_sv")), "left")
+    return (joined.withColumn("is_anomaly", F.coalesce(F.col("is_anomaly"), F.lit(False)))
+            .drop("_sk", "_sv", "_rv"))
+
+
 def screen_groups(df: DataFrame, key: str, vector: str, q: float = 0.99,
                   weight: str | None = None, keep_z: bool = False) -> DataFrame:
     """All rows of ``df`` with a non-NULL key, plus ``is_anomaly``,
     ``reconstruction_error``, ``pca1`` and ``pca2``."""
-    fitted = fit_screen(df, key, vector, q=q, weight=weight)
-    return apply_screen(df.where(F.col(key).isNotNull()), fitted, key, vector, keep_z=keep_z)
+    if keep_z:
+        fitted = fit_screen(df, key, vector, q=q, weight=weight)
+        return apply_screen(df.where(F.col(key).isNotNull()), fitted, key, vector, keep_z=True)
+    _, flagged = fit_and_score(df, key, vector, q, weight)
+    return attach_scores(df, flagged, key, vector)
