@@ -34,7 +34,9 @@ MAX_DENY_BYTES = 16 * 1024 * 1024
 
 
 def _norm(s: str) -> str:
-    return s.strip().lower()
+    """Trimmed of spaces at both ends and lower-cased, as Spark's
+    ``lower(trim(s))``."""
+    return s.strip(" ").lower()
 
 
 class DenyListJudge:

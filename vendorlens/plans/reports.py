@@ -69,8 +69,7 @@ def tied_top_vendors(spark: SparkSession, data_dir: str, rel_tol: float = 1e-9)
             .groupBy(VENDOR).agg(F.count(F.lit(1)).alias("n_top")))
     return (cand.join(tops, VENDOR)
             .select(VENDOR, "n_scored", "top_error", "n_top",
-                    F.ceil(F.lit(0.01) * (F.col("n_scored") - 1)).cast("long").alias("quota"))
-            .where(F.col("n_top") > F.col("quota")))
+                    F.ceil(F.lit(0.01) * (F.col("n_scored") - 1)).cast("long").alias("quota")))
 
 
 def product_flag_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
