@@ -35,3 +35,12 @@ def hashing_embedding(text: Column | str, dims: int = HASH_DIMS) -> Column:
 
     vec = F.transform(F.sequence(F.lit(0), F.lit(dims - 1)), dim)
     return F.when(col.isNull(), F.lit(None).cast("array<double>")).otherwise(vec)
+
+
+def hashing_embedding_sql(text: str, dims: int = HASH_DIMS) -> str:
+    """The same embedding as a Spark SQL expression over ``text``."""
+    return (f"CASE WHEN {text} IS NULL THEN CAST(NULL AS ARRAY<DOUBLE>) ELSE "
+            f"transform(sequence(0, {dims - 1}), j -> aggregate("
+            f"regexp_extract_all(lower({text}), '{TOKEN_PATTERN}', 0), CAST(0 AS DOUBLE), "
+            f"(acc, tok) -> acc + (CAST(conv(substring(md5(concat(tok, ':', CAST(j AS STRING))), 1, 4), 16, 10)"
+            f" AS DOUBLE) / 32768.0 - 1.0))) END")

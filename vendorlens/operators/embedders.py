@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vendorlens.functions.hashing import HASH_DIMS, hashing_embedding
+from vendorlens.functions.hashing import HASH_DIMS, hashing_embedding, hashing_embedding_sql
 
 
 class HashingEmbedder:
@@ -47,6 +47,10 @@ class BatchEmbedder:
         self.factory = factory
 
     def column(self, text: Column) -> Column:
+        return self.udf()(text)
+
+    def udf(self):
+        """The iterator pandas UDF text -> array<double>."""
         factory = self.factory
 
         @F.pandas_udf("array<double>")
@@ -62,7 +66,7 @@ class BatchEmbedder:
                     out[mask.to_numpy()] = pd.Series([list(map(float, v)) for v in vectors], dtype=object).to_numpy()
                 yield out
 
-        return embed.asNondeterministic()(text)
+        return embed.asNondeterministic()
 
 
 def embed_texts(texts: DataFrame, text: str, embedder, out: str = "embedding_output") -> DataFrame:
@@ -79,3 +83,16 @@ def embed_distinct(df: DataFrame, text: str, embedder, out: str = "embedding_out
     embedded once. NULL texts get NULL vectors."""
     vectors = embed_texts(distinct_texts(df, text), text, embedder, out)
     return df.join(vectors, text, "left")
+
+
+def register_sql_function(spark, name: str, embedder) -> None:
+    """Make ``embedder`` callable from SQL as ``name(text)``.
+
+    The hashing stand-in becomes a SQL function whose body is the native
+    expression; a batch embedder is registered as its pandas UDF.
+    """
+    if isinstance(embedder, HashingEmbedder):
+        body = hashing_embedding_sql("text", embedder.dims)
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(text STRING) RETURNS ARRAY<DOUBLE> RETURN {body}")
+    else:
+        spark.udf.register(name, embedder.udf())
