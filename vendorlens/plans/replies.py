@@ -132,7 +132,7 @@ def judge_call_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def screen_judge_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reviewed vendor and judge model: screen-flagged products, judge
     outliers and their overlap, compared trimmed and lower-cased."""
-    scored = scored_purchases(spark, data_dir)
+    scored = scored_purchases(spark, data_dir, columns=[], with_vectors=False)
     screen = (scored.where(F.col("is_anomaly") & F.col(DESCRIPTION).isNotNull())
               .groupBy(F.col(VENDOR).alias("vendor"))
               .agg(F.collect_set(norm(F.col(DESCRIPTION))).alias("_screen")))

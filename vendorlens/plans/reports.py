@@ -22,13 +22,14 @@ from vendorlens.sources.files import read_table
 
 def anomalous_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flagged purchase line, repeats included."""
-    return (scored_purchases(spark, data_dir).where(F.col("is_anomaly"))
+    s = scored_purchases(spark, data_dir, columns=["line_id"], with_vectors=False)
+    return (s.where(F.col("is_anomaly"))
             .select("line_id", VENDOR, DESCRIPTION, TEXT, "reconstruction_error", "pca1", "pca2"))
 
 
 def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored, flagged and vendor counts in one row."""
-    s = scored_purchases(spark, data_dir)
+    s = scored_purchases(spark, data_dir, columns=[], with_vectors=False)
     return s.agg(F.count(F.lit(1)).alias("n_rows"),
                  F.count(F.col("reconstruction_error")).alias("n_scored"),
                  F.count_if(F.col("is_anomaly")).alias("n_flagged"),
@@ -38,7 +39,7 @@ def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flagged_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendors with a flagged line, their flagged count and largest error."""
-    s = scored_purchases(spark, data_dir)
+    s = scored_purchases(spark, data_dir, columns=[], with_vectors=False)
     return (s.where(F.col("is_anomaly")).groupBy(VENDOR)
             .agg(F.count(F.lit(1)).alias("n_flagged"), F.max(F.col("reconstruction_error")).alias("max_error")))
 
@@ -46,7 +47,7 @@ def flagged_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
 def vendor_anomaly_rates(spark: SparkSession, data_dir: str, q: float = 0.99) -> DataFrame:
     """Per vendor: lines, scored lines, flagged lines, share, largest error
     and the threshold."""
-    s = scored_purchases(spark, data_dir)
+    s = scored_purchases(spark, data_dir, columns=[], with_vectors=False)
     counts = s.groupBy(VENDOR).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count(F.col("reconstruction_error")).alias("n_scored"),
         F.count_if(F.col("is_anomaly")).alias("n_flagged"), F.max(F.col("reconstruction_error")).alias("max_error"))
@@ -60,13 +61,14 @@ def vendor_anomaly_rates(spark: SparkSession, data_dir: str, q: float = 0.99) ->
 def tied_top_vendors(spark: SparkSession, data_dir: str, rel_tol: float = 1e-9) -> DataFrame:
     """Scored vendors left without a flag because their top errors tie
     beyond the flag quota."""
-    s = scored_purchases(spark, data_dir)
-    per = s.groupBy(VENDOR).agg(F.count(F.col("reconstruction_error")).alias("n_scored"), F.max(F.col("reconstruction_error")).alias("top_error"),
+    s = scored_purchases(spark, data_dir, columns=[], with_vectors=False)
+    err = F.col("reconstruction_error")
+    per = s.groupBy(VENDOR).agg(F.count(err).alias("n_scored"), F.max(err).alias("top_error"),
                                 F.count_if(F.col("is_anomaly")).alias("_flagged"))
     cand = per.where((F.col("top_error") > 0) & (F.col("_flagged") == 0))
+    near_top = F.abs(err - F.col("top_error")) <= F.lit(rel_tol) * F.abs(F.col("top_error"))
     tops = (join_small(s.select(VENDOR, "reconstruction_error"), cand.select(VENDOR, "top_error"), VENDOR)
-            .where(F.abs(F.col("reconstruction_error") - F.col("top_error")) <= F.lit(rel_tol) * F.abs(F.col("top_error")))
-            .groupBy(VENDOR).agg(F.count(F.lit(1)).alias("n_top")))
+            .where(near_top).groupBy(VENDOR).agg(F.count(F.lit(1)).alias("n_top")))
     return (cand.join(tops, VENDOR)
             .select(VENDOR, "n_scored", "top_error", "n_top",
                     F.ceil(F.lit(0.01) * (F.col("n_scored") - 1)).cast("long").alias("quota")))
@@ -75,7 +77,7 @@ def tied_top_vendors(spark: SparkSession, data_dir: str, rel_tol: float = 1e-9)
 def product_flag_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product group: lines, flagged lines, buying vendors and vendors
     with the group flagged."""
-    s = scored_purchases(spark, data_dir)
+    s = scored_purchases(spark, data_dir, columns=["psg_code"], with_vectors=False)
     groups = read_table(spark, data_dir, "product_groups").select("psg_code", "psg_name", "category")
     per = s.groupBy("psg_code").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("is_anomaly")).alias("n_flagged"),
@@ -87,7 +89,8 @@ def product_flag_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flagged_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value of flagged lines per vendor and currency beside the total."""
-    s = scored_purchases(spark, data_dir).withColumn("_value", F.col("quantity") * F.col("unit_price"))
+    s = scored_purchases(spark, data_dir, columns=["quantity", "unit_price", "currency"], with_vectors=False)
+    s = s.withColumn("_value", F.col("quantity") * F.col("unit_price"))
     per = s.groupBy(VENDOR, "currency").agg(
         F.count_if(F.col("is_anomaly")).alias("n_flagged"),
         F.sum(F.when(F.col("is_anomaly"), F.col("_value"))).alias("flagged_value"),
@@ -97,7 +100,8 @@ def flagged_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_anomaly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored and flagged lines and flagged vendors per order month."""
-    s = scored_purchases(spark, data_dir).withColumn("month", F.trunc("order_date", "month"))
+    s = scored_purchases(spark, data_dir, columns=["order_date"], with_vectors=False)
+    s = s.withColumn("month", F.trunc("order_date", "month"))
     return s.groupBy("month").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count(F.col("reconstruction_error")).alias("n_scored"),
         F.count_if(F.col("is_anomaly")).alias("n_flagged"),
@@ -106,14 +110,14 @@ def monthly_anomaly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_drilldown(spark: SparkSession, data_dir: str, vendor: str = "Supplier 1000001") -> DataFrame:
     """One vendor's distinct products with their flag, for a reviewer."""
-    s = scored_purchases(spark, data_dir)
+    s = scored_purchases(spark, data_dir, columns=[], with_vectors=False)
     return (s.where(F.col(VENDOR) == F.lit(vendor))
             .groupBy(VENDOR, DESCRIPTION, "is_anomaly").agg(F.count(F.lit(1)).alias("n_rows")))
 
 
 def vendor_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vendor: flagged lines with a description and the flagged products."""
-    s = scored_purchases(spark, data_dir)
+    s = scored_purchases(spark, data_dir, columns=[], with_vectors=False)
     flagged_desc = F.when(F.col("is_anomaly"), F.col(DESCRIPTION))
     return s.groupBy(VENDOR).agg(
         F.count(flagged_desc).alias("n_flagged_described"),
@@ -123,7 +127,7 @@ def vendor_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def flagged_vendor_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All lines of vendors with a flagged line: a semi-join on the flagged
     vendor names."""
-    s = scored_purchases(spark, data_dir)
+    s = scored_purchases(spark, data_dir, columns=["line_id"], with_vectors=False)
     flagged = s.where(F.col("is_anomaly")).select(VENDOR).distinct()
     return (s.join(flagged, VENDOR, "left_semi")
             .select("line_id", VENDOR, DESCRIPTION, "is_anomaly"))
@@ -136,7 +140,8 @@ def top_anomalies_per_vendor(spark: SparkSession, data_dir: str, k: int = 3) ->
     table, and joined back, so a vendor with many lines never sorts them all
     in one task.
     """
-    s = scored_purchases(spark, data_dir).where(F.col("reconstruction_error").isNotNull())
+    s = scored_purchases(spark, data_dir, columns=["line_id"], with_vectors=False)
+    s = s.where(F.col("reconstruction_error").isNotNull())
     distinct_err = s.select(VENDOR, "reconstruction_error").distinct()
     w = Window.partitionBy(VENDOR).orderBy(F.col("reconstruction_error").desc())
     ranked = (distinct_err.withColumn("rank", F.rank().over(w)).where(F.col("rank") <= k))
@@ -160,7 +165,7 @@ def review_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     One pass: per vendor its flag and product list, then one aggregate over
     vendors.
     """
-    s = scored_purchases(spark, data_dir)
+    s = scored_purchases(spark, data_dir, columns=[], with_vectors=False)
     per = s.groupBy(VENDOR).agg(F.count_if(F.col("is_anomaly")).alias("_flagged"),
                                 F.collect_set(F.col(DESCRIPTION)).alias("_products"))
     sent = F.col("_flagged") > 0

@@ -35,7 +35,7 @@ def product_lists(scored: DataFrame) -> DataFrame:
 
 
 def vendor_product_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    return product_lists(scored_purchases(spark, data_dir))
+    return product_lists(scored_purchases(spark, data_dir, columns=[], with_vectors=False))
 
 
 def review_budget(spark: SparkSession, data_dir: str, max_vendors: int | None = 100) -> DataFrame:
@@ -105,7 +105,8 @@ def review_flagged_vendors(spark: SparkSession, data_dir: str, judge=None,
     """Stage four as a job: judge each flagged vendor once and overwrite the
     verdict table with one row per vendor."""
     judge = judge or deny_list_judge(read_table(spark, data_dir, "product_groups"))
-    scored = scored if scored is not None else scored_purchases(spark, data_dir)
+    if scored is None:
+        scored = scored_purchases(spark, data_dir, columns=[], with_vectors=False)
     verdicts = verdict_rows(judge_lists(product_lists(scored), judge))
     target = table or f"{scratch_database(spark)}.vendor_verdicts"
     return overwrite_table(verdicts, target)
@@ -136,7 +137,7 @@ def resume_review_into(spark: SparkSession, lists: DataFrame, judge, table: str,
 def resume_review(spark: SparkSession, data_dir: str, judge=None, table: str | None = None) -> DataFrame:
     """Finish the review into ``table`` (a fresh one by default)."""
     judge = judge or deny_list_judge(read_table(spark, data_dir, "product_groups"))
-    lists = product_lists(scored_purchases(spark, data_dir))
+    lists = product_lists(scored_purchases(spark, data_dir, columns=[], with_vectors=False))
     target = table or f"{scratch_database(spark)}.review_{uuid.uuid4().hex[:8]}"
     return resume_review_into(spark, lists, judge, target)
 

@@ -33,12 +33,17 @@ def attach_vectors(purchases: DataFrame, text_vectors: DataFrame, model: str = D
 
 
 def screen_purchase_rows(purchases: DataFrame, text_vectors: DataFrame, model: str = DEFAULT_MODEL,
-                         q: float = 0.99) -> DataFrame:
+                         q: float = 0.99, with_vectors: bool = True) -> DataFrame:
     """The scored table: every purchase line with a vendor, its text, vector,
-    ``is_anomaly``, ``reconstruction_error``, ``pca1`` and ``pca2``."""
+    ``is_anomaly``, ``reconstruction_error``, ``pca1`` and ``pca2``.
+
+    Purchase columns not in ``purchases`` are left out, so a caller that
+    needs few columns reads only those from storage.
+    """
     rows = materialize(attach_vectors(purchases, text_vectors, model))
     scored = screen_groups(rows, VENDOR, "embedding_output", q=q)
-    return scored.select(*SCORED_COLUMNS)
+    cols = [c for c in SCORED_COLUMNS if c in scored.columns and (with_vectors or c != "embedding_output")]
+    return scored.select(*cols)
 
 
 def fitted_vendor_screen(purchases: DataFrame, text_vectors: DataFrame, model: str = DEFAULT_MODEL,
@@ -48,11 +53,19 @@ def fitted_vendor_screen(purchases: DataFrame, text_vectors: DataFrame, model: s
     return fit_screen(rows, VENDOR, "embedding_output", q=q)
 
 
-def scored_purchases(spark: SparkSession, data_dir: str, model: str = DEFAULT_MODEL, q: float = 0.99) -> DataFrame:
-    """Scored purchase lines from the purchase and embedding-cache tables."""
+def scored_purchases(spark: SparkSession, data_dir: str, model: str = DEFAULT_MODEL, q: float = 0.99,
+                     columns: list[str] | None = None, with_vectors: bool = True) -> DataFrame:
+    """Scored purchase lines from the purchase and embedding-cache tables.
+
+    ``columns`` limits the purchase columns carried through (vendor and
+    description are always read); ``with_vectors`` keeps the vector column.
+    """
     purchases = read_table(spark, data_dir, "purchase_orders")
+    if columns is not None:
+        wanted = set(columns) | {VENDOR, DESCRIPTION}
+        purchases = purchases.select(*[c for c in PURCHASE_COLUMNS if c in wanted])
     vectors = read_table(spark, data_dir, "text_vectors")
-    return materialize(screen_purchase_rows(purchases, vectors, model, q))
+    return materialize(screen_purchase_rows(purchases, vectors, model, q, with_vectors))
 
 
 def screen_purchases(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
