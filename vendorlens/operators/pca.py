@@ -310,16 +310,40 @@ def standardized(vec: Column, mean: Column, std: Column) -> Column:
     return F.zip_with(centred, std, lambda c, s: F.when(s > 0, c / s).otherwise(F.lit(0.0)))
 
 
-def dot(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0).cast("double"), lambda acc, x: acc + x)
+def scores(vec: Column, mean: Column, std: Column, axis1: Column, axis2: Column) -> Column:
+    """struct<pca1, pca2, reconstruction_error> of a vector, in one expression.
+
+    A first pass over the dimensions accumulates the projections
+    ``z . axis1`` and ``z . axis2``; its finishing step runs a second pass for
+    the mean squared residual ``z - pca1 axis1 - pca2 axis2`` (0 below
+    1e-12). Each input is referenced once, so the optimizer has nothing to
+    copy into several consumers.
+    """
+    idx = F.sequence(F.lit(1), F.size(vec))
+
+    def z(i: Column) -> Column:
+        s = F.element_at(std, i)
+        return F.when(s > 0, (F.element_at(vec, i) - F.element_at(mean, i)) / s).otherwise(F.lit(0.0))
+
+    def project(acc: Column, i: Column) -> Column:
+        zi = z(i)
+        return F.struct((acc["pca1"] + zi * F.element_at(axis1, i)).alias("pca1"),
+                        (acc["pca2"] + zi * F.element_at(axis2, i)).alias("pca2"))
+
+    def finish(p: Column) -> Column:
+        def residual(acc: Column, i: Column) -> Column:
+            r = z(i) - p["pca1"] * F.element_at(axis1, i) - p["pca2"] * F.element_at(axis2, i)
+            return acc + r * r
+
+        def mean_square(total: Column) -> Column:
+            e = total / F.size(vec)
+            return F.when(e < ZERO_ERROR, F.lit(0.0)).otherwise(e)
 
+        err = F.aggregate(idx, F.lit(0.0).cast("double"), residual, mean_square)
+        return F.struct(p["pca1"].alias("pca1"), p["pca2"].alias("pca2"), err.alias("reconstruction_error"))
 
-def reconstruction_error(z: Column, axis1: Column, axis2: Column, p1: Column, p2: Column) -> Column:
-    """Mean squared residual of z after removing both axes; 0 below 1e-12."""
-    recon = F.zip_with(axis1, axis2, lambda u, v: p1 * u + p2 * v)
-    sq = F.zip_with(z, recon, lambda a, r: (a - r) * (a - r))
-    err = F.aggregate(sq, F.lit(0.0).cast("double"), lambda acc, x: acc + x) / F.size(z)
-    return F.when(err < ZERO_ERROR, F.lit(0.0)).otherwise(err)
+    init = F.struct(F.lit(0.0).cast("double").alias("pca1"), F.lit(0.0).cast("double").alias("pca2"))
+    return F.aggregate(idx, init, project, finish)
 
 
 def score_with_models(df: DataFrame, models: DataFrame, key: str, vector: str,
@@ -338,16 +362,11 @@ def score_with_models(df: DataFrame, models: DataFrame, key: str, vector: str,
     vec = F.col(vector).cast("array<double>")
     scorable = F.col("_ok") & F.col("_a1").isNotNull()
     out = (joined
-           .withColumn("_z", F.when(F.col("_ok") & F.col("_mean").isNotNull(),
-                                    standardized(vec, F.col("_mean"), F.col("_std"))))
-           .withColumn("pca1", F.when(scorable, dot(F.col("_z"), F.col("_a1"))))
-           .withColumn("pca2", F.when(scorable, dot(F.col("_z"), F.col("_a2"))))
-           .withColumn("reconstruction_error",
-                       F.when(scorable, reconstruction_error(F.col("_z"), F.col("_a1"), F.col("_a2"),
-                                                             F.col("pca1"), F.col("pca2")))))
-    drop = ["_mk", "_mean", "_std", "_a1", "_a2", "_ok"]
+           .withColumn("_s", F.when(scorable, scores(vec, F.col("_mean"), F.col("_std"), F.col("_a1"), F.col("_a2"))))
+           .withColumn("pca1", F.col("_s.pca1"))
+           .withColumn("pca2", F.col("_s.pca2"))
+           .withColumn("reconstruction_error", F.col("_s.reconstruction_error")))
     if keep_z:
-        out = out.withColumnRenamed("_z", "z")
-    else:
-        drop.append("_z")
-    return out.drop(*drop)
+        out = out.withColumn("z", F.when(F.col("_ok") & F.col("_mean").isNotNull(),
+                                         standardized(vec, F.col("_mean"), F.col("_std"))))
+    return out.drop("_mk", "_mean", "_std", "_a1", "_a2", "_ok", "_s")
