@@ -81,7 +81,11 @@ def distinct_texts(df: DataFrame, text: str) -> DataFrame:
 def embed_distinct(df: DataFrame, text: str, embedder, out: str = "embedding_output") -> DataFrame:
     """Every row of ``df`` plus the vector of its text; each distinct text is
     embedded once. NULL texts get NULL vectors."""
-    vectors = embed_texts(distinct_texts(df, text), text, embedder, out)
+    from vendorlens.session import materialize
+
+    # The embedding calls are the expensive part: their results are saved
+    # once, and the join back to the rows stays a cheap, lazy step.
+    vectors = materialize(embed_texts(distinct_texts(df, text), text, embedder, out))
     return df.join(vectors, text, "left")
 
 

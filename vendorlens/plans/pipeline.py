@@ -17,7 +17,7 @@ from vendorlens.operators.judges import deny_list_judge
 from vendorlens.operators.screen import screen_groups
 from vendorlens.plans.embedding import embedded_rows
 from vendorlens.plans.review import judge_lists, product_lists, verdict_rows
-from vendorlens.session import materialize, scratch_database
+from vendorlens.session import scratch_database
 from vendorlens.sources.files import read_table, shared_purchases
 from vendorlens.sources.tables import overwrite_table
 
@@ -30,7 +30,7 @@ def hybrid_detection(spark: SparkSession, data_dir: str, embedder=None, judge=No
     table is saved beside it as ``scored_purchases``."""
     db = database or scratch_database(spark)
     judge = judge or deny_list_judge(read_table(spark, data_dir, "product_groups"))
-    embedded = materialize(embedded_rows(spark, data_dir, embedder))
+    embedded = embedded_rows(spark, data_dir, embedder)
     scored = screen_groups(embedded, VENDOR, VECTOR, q=q)
     scored = overwrite_table(scored, f"{db}.scored_purchases")
     verdicts = verdict_rows(judge_lists(product_lists(scored), judge))
@@ -48,7 +48,7 @@ def shared_order_anomalies(spark: SparkSession, data_dir: str, embedder=None, q:
     from vendorlens.functions.text import embedding_text
 
     purchases = shared_purchases(spark, data_dir).withColumn(TEXT, embedding_text())
-    embedded = materialize(embed_distinct(purchases, TEXT, embedder or HashingEmbedder(), VECTOR))
+    embedded = embed_distinct(purchases, TEXT, embedder or HashingEmbedder(), VECTOR)
     scored = screen_groups(embedded, VENDOR, VECTOR, q=q)
     return (scored.where(F.col("is_anomaly"))
             .select("l_orderkey", "l_linenumber", VENDOR, DESCRIPTION, "reconstruction_error"))

@@ -27,9 +27,14 @@ def with_text(purchases: DataFrame) -> DataFrame:
 
 
 def attach_vectors(purchases: DataFrame, text_vectors: DataFrame, model: str = DEFAULT_MODEL) -> DataFrame:
-    """Purchase lines (non-NULL vendor) with their text and cached vector."""
+    """Purchase lines (non-NULL vendor) with their text and cached vector.
+
+    The lookup (one vector per text) is saved once; the join to the lines
+    stays lazy, since re-reading the lines is cheaper than saving them.
+    """
+    lookup = materialize(text_vector_lookup(text_vectors, model))
     rows = with_text(purchases.where(F.col(VENDOR).isNotNull()))
-    return rows.join(text_vector_lookup(text_vectors, model), TEXT, "left")
+    return rows.join(lookup, TEXT, "left")
 
 
 def screen_purchase_rows(purchases: DataFrame, text_vectors: DataFrame, model: str = DEFAULT_MODEL,
@@ -40,7 +45,7 @@ def screen_purchase_rows(purchases: DataFrame, text_vectors: DataFrame, model: s
     Purchase columns not in ``purchases`` are left out, so a caller that
     needs few columns reads only those from storage.
     """
-    rows = materialize(attach_vectors(purchases, text_vectors, model))
+    rows = attach_vectors(purchases, text_vectors, model)
     scored = screen_groups(rows, VENDOR, "embedding_output", q=q)
     cols = [c for c in SCORED_COLUMNS if c in scored.columns and (with_vectors or c != "embedding_output")]
     return scored.select(*cols)
