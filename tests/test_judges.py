@@ -95,3 +95,11 @@ def test_call_judge_empty_input(spark):
     out = call_judge(empty, DenyListJudge([]), F.lit("p"), F.col("products"))
     assert out.count() == 0
     assert {"response", "error", "model_prediction"} <= set(out.columns)
+
+
+def test_concurrent_calls_keep_order(spark):
+    judge = DenyListJudge(["crane", "cement"], raise_on="yoga mat")
+    serial = call_judge(_lists(spark), judge, F.lit("p"), F.col("products")).select("vendor", "response", "error")
+    parallel = call_judge(_lists(spark), judge, F.lit("p"), F.col("products"), concurrency=4)
+    assert sorted(map(tuple, serial.collect())) == sorted(
+        map(tuple, parallel.select("vendor", "response", "error").collect()))

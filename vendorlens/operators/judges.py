@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -82,29 +83,39 @@ def deny_list_judge(product_groups: DataFrame, raise_on: str | None = None) -> D
     return DenyListJudge(off_domain_names(product_groups), raise_on=raise_on)
 
 
-def judge_udf(factory: Callable[[], Callable[[str, list], str]]):
-    """Iterator pandas UDF (prompt, items) -> struct<response, error>."""
+def judge_udf(factory: Callable[[], Callable[[str, list], str]], concurrency: int = 1):
+    """Iterator pandas UDF (prompt, items) -> struct<response, error>.
+
+    Within a task at most ``concurrency`` calls are in flight at once, in a
+    thread pool; replies keep their rows' order.
+    """
 
     @F.pandas_udf(CALL_RESULT)
     def call(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         judge = factory()
-        for prompts, items in batches:
-            responses, errors = [], []
-            for prompt, its in zip(prompts.tolist(), items.tolist()):
-                try:
-                    lst = list(its) if its is not None else []
-                    responses.append(judge(prompt, lst))
-                    errors.append(None)
-                except Exception as exc:
-                    responses.append(None)
-                    errors.append(f"Error: {exc}")
-            yield pd.DataFrame({"response": responses, "error": errors})
+
+        def one(args):
+            prompt, its = args
+            try:
+                return judge(prompt, list(its) if its is not None else []), None
+            except Exception as exc:
+                return None, f"Error: {exc}"
+
+        pool = ThreadPoolExecutor(max_workers=concurrency) if concurrency > 1 else None
+        try:
+            for prompts, items in batches:
+                pairs = list(zip(prompts.tolist(), items.tolist()))
+                results = list(pool.map(one, pairs)) if pool else [one(p) for p in pairs]
+                yield pd.DataFrame({"response": [r for r, _ in results], "error": [e for _, e in results]})
+        finally:
+            if pool:
+                pool.shutdown()
 
     return call.asNondeterministic()
 
 
 def call_judge(rows: DataFrame, factory, prompt: Column, items: Column,
-               rows_per_task: int = 64) -> DataFrame:
+               rows_per_task: int = 64, concurrency: int = 1) -> DataFrame:
     """Append ``response``, ``error`` and ``model_prediction`` to ``rows``.
 
     Rows are spread over ``ceil(rows / rows_per_task)`` tasks so slow model
@@ -115,7 +126,7 @@ def call_judge(rows: DataFrame, factory, prompt: Column, items: Column,
     n = rows.count()
     parts = max(1, -(-n // rows_per_task))
     called = (rows.repartition(parts)
-              .withColumn("_call", judge_udf(factory)(prompt, items)))
+              .withColumn("_call", judge_udf(factory, concurrency)(prompt, items)))
     called = materialize(called)
     return (called.withColumn("response", F.col("_call.response"))
             .withColumn("error", F.col("_call.error"))

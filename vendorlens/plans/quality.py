@@ -312,3 +312,9 @@ UPSERT_PURCHASE_CORRECTIONS_SQL = f"""
 SELECT DISTINCT ON (line_id) {PURCHASE_COLUMN_LIST}
 FROM purchase_orders ORDER BY line_id, extracted_at DESC
 """
+
+INGEST_PURCHASE_ORDERS_SQL = f"""
+SELECT DISTINCT {PURCHASE_COLUMN_LIST} FROM purchase_orders
+WHERE VENDOR_NAME IS NOT NULL AND trim(VENDOR_NAME) <> ''
+  AND PSG_Description IS NOT NULL AND trim(PSG_Description) <> ''
+"""
