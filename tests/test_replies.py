@@ -62,6 +62,10 @@ LISTS = [
     ("[a, b]", None),
     ('["a", "b"', None),
     ('["a"] trailing', None),
+    ("[1, 2]", None),
+    ('["a", null]', None),
+    ("['a', true]", None),
+    ('[["a"]]', None),
     (None, None),
 ]
 

@@ -25,7 +25,11 @@ def decode_product_list(text: Column | str) -> Column:
     wrapped = F.from_json(F.concat(F.lit("["), stripped, F.lit("]")), "array<array<string>>", _JSON_OPTIONS)
     whole = (F.startswith(stripped, F.lit("[")) & F.endswith(stripped, F.lit("]"))
              & (F.size(wrapped) == 1))
-    return F.when(F.coalesce(whole, F.lit(False)), arr)
+    # The string reader would turn numbers, booleans, nulls and nested
+    # values into text; read as VARIANT, every element must be a string.
+    typed = F.from_json(stripped, "array<variant>", _JSON_OPTIONS)
+    strings_only = F.forall(typed, lambda x: F.schema_of_variant(x) == "STRING")
+    return F.when(F.coalesce(whole & strings_only, F.lit(False)), arr)
 
 
 def products_column(products: Column | str, is_text: bool) -> Column:
