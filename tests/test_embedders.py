@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import sys
 
-import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from vendorlens.functions.lists import decode_product_list, render_prompt
 from vendorlens.functions.replies import model_prediction, parsed_reply, reply_error, reply_problem

@@ -32,12 +32,6 @@ def decode_product_list(text: Column | str) -> Column:
     return F.when(F.coalesce(whole & strings_only, F.lit(False)), arr)
 
 
-def products_column(products: Column | str, is_text: bool) -> Column:
-    """Accept a product list stored as an array or as list text."""
-    c = F.col(products) if isinstance(products, str) else products
-    return decode_product_list(c) if is_text else c
-
-
 # The default judge prompt: the domain, rules that favour not flagging and
 # exempt transport, the reply format, worked examples, and the product list
 # last. Doubled braces stand for literal braces; {products} is filled in.

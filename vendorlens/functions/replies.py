@@ -118,11 +118,6 @@ def reply_error(response: Column | str) -> Column:
             .otherwise(F.lit("unparsable")))
 
 
-# Rules of the reply contract, in the order they are checked.
-PROBLEMS = ["no_response", "not_json", "not_object", "missing_outliers", "bad_outliers",
-            "missing_reason", "bad_reason", "bad_flag"]
-
-
 def reply_problem(response: Column | str) -> Column:
     """First contract rule the reply breaks, NULL when it meets the contract."""
     r = _col(response)

@@ -41,14 +41,6 @@ def _covers(rank, count: str):
     return (F.col("_before") <= rank) & (rank < F.col("_before") + F.col(count))
 
 
-def weighted_values(df: DataFrame, key: str, value: str, weight: str | None = None) -> DataFrame:
-    """Distinct (key, value) with summed weights; NULL keys and values dropped."""
-    w = F.col(weight).cast("double") if weight else F.lit(1.0)
-    return (df.where(F.col(key).isNotNull() & F.col(value).isNotNull())
-            .select(F.col(key).alias("_k"), F.col(value).cast("double").alias("_v"), w.alias("_w"))
-            .groupBy("_k", "_v").agg(F.sum("_w").alias("_w")))
-
-
 def exact_group_percentile(df: DataFrame, key: str, value: str, q: float = 0.99,
                            weight: str | None = None, rounds: int = DEFAULT_ROUNDS,
                            buckets: int = DEFAULT_BUCKETS, map_limit: int = DEFAULT_MAP_LIMIT) -> DataFrame:

@@ -17,9 +17,6 @@ from vendorlens.functions.lists import DEFAULT_PROMPT_TEMPLATE, render_prompt
 from vendorlens.plans.replies import final_replies
 from vendorlens.sources.files import read_table
 
-METRIC_COLUMNS = ["tp", "fp", "fn", "tn", "n_examples", "accuracy", "precision", "recall", "f1", "n_excluded"]
-
-
 def classifier_metrics_of(df: DataFrame, label: Column | str, prediction: Column | str,
                           by: list[str] | None = None) -> DataFrame:
     """Binary metrics with 1 as the positive class; rows with a NULL label

@@ -93,10 +93,3 @@ DECLARED = {
 }
 
 PURCHASE_COLUMNS = [f.name for f in PURCHASE_ORDERS.fields]
-
-# Judge output and parsed reply, as the review stage declares them.
-JUDGE_RESULT = T.StructType([
-    T.StructField("response", T.StringType()),
-    T.StructField("model_prediction", T.IntegerType()),
-    T.StructField("error", T.StringType()),
-])
