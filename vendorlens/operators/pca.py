@@ -7,9 +7,10 @@ task:
 
 1. identical (group, vector) rows collapse into one weighted row (map-side
    combine, so a hot group of copies shrinks before the shuffle);
-2. each group is split into ``ceil(rows / split_rows)`` hash splits and each
-   split's moments are computed with NumPy in ``applyInPandas`` (a split is
-   bounded by ``split_rows`` rows);
+2. each group is split into ``ceil(rows / split_rows)`` hash splits; rows
+   are repartitioned by (group, split) and each partition's splits are
+   summed with NumPy in one ``mapInPandas`` pass (a split is bounded by
+   ``split_rows`` rows);
 3. groups with several splits merge their partial moments with an ordinary
    distributed ``sum`` over exploded entries;
 4. one small eigen-decomposition per group (d x d) gives the model: mean,
@@ -64,21 +65,43 @@ def _partial_schema(key_type: T.DataType) -> T.StructType:
     ])
 
 
-def _partial_moments(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Weight, sums, outer-product sums, min and max of one split."""
-    x = np.vstack(pdf["_vec"].to_numpy()).astype(np.float64)
-    w = pdf["_w"].to_numpy(dtype=np.float64)
-    s1 = w @ x
-    s2 = (x * w[:, None]).T @ x
-    return pd.DataFrame({
-        "_key": [pdf["_key"].iloc[0]],
-        "_split": [int(pdf["_split"].iloc[0])],
-        "n": [float(w.sum())],
-        "d": [int(x.shape[1])],
-        "s1": [s1.tolist()],
-        "s2": [s2.ravel().tolist()],
-        "mn": [x.min(axis=0).tolist()],
-        "mx": [x.max(axis=0).tolist()],
+def _partition_moments(batches):
+    """Partial moments of every (group, split) in a partition.
+
+    Rows arrive hash-partitioned by (group, split), so each split is whole
+    within one partition; its rows may span several Arrow batches, whose
+    sums are added up before one row per split is emitted.
+    """
+    acc: dict = {}
+    for pdf in batches:
+        for (key, split), part in pdf.groupby(["_key", "_split"], sort=False):
+            x = np.vstack(part["_vec"].to_numpy()).astype(np.float64)
+            w = part["_w"].to_numpy(dtype=np.float64)
+            cur = acc.get((key, split))
+            n, s1, s2 = float(w.sum()), w @ x, (x * w[:, None]).T @ x
+            mn, mx = x.min(axis=0), x.max(axis=0)
+            if cur is None:
+                acc[(key, split)] = [n, s1, s2, mn, mx]
+            else:
+                if cur[1].shape != s1.shape:
+                    raise ValueError(f"vectors of different lengths in group {key}")
+                cur[0] += n
+                cur[1] = cur[1] + s1
+                cur[2] = cur[2] + s2
+                cur[3] = np.minimum(cur[3], mn)
+                cur[4] = np.maximum(cur[4], mx)
+    if not acc:
+        return
+    keys = list(acc)
+    yield pd.DataFrame({
+        "_key": [k for k, _ in keys],
+        "_split": [int(sp) for _, sp in keys],
+        "n": [acc[k][0] for k in keys],
+        "d": [int(acc[k][1].shape[0]) for k in keys],
+        "s1": [acc[k][1].tolist() for k in keys],
+        "s2": [acc[k][2].ravel().tolist() for k in keys],
+        "mn": [acc[k][3].tolist() for k in keys],
+        "mx": [acc[k][4].tolist() for k in keys],
     })
 
 
@@ -181,8 +204,8 @@ def _merged(rows: DataFrame, key: str, split_rows: int) -> DataFrame:
     salted = (join_small(rows, sizes, "_key")
               .withColumn("_split", F.pmod(F.xxhash64("_vec"), F.col("_splits")).cast("int")))
     partials = (salted.select("_key", "_split", "_vec", "_w")
-                .groupBy("_key", "_split")
-                .applyInPandas(_partial_moments, _partial_schema(key_type)))
+                .repartition("_key", "_split")
+                .mapInPandas(_partition_moments, _partial_schema(key_type)))
     if sizes.where(F.col("_splits") > 1).isEmpty():
         # Every group fits one split: its partial moments are its moments.
         return partials.select("_key", "n", "d", "s1", "s2", "mn", "mx")
