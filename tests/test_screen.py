@@ -163,3 +163,41 @@ def test_weighted_equals_expanded(spark):
     for i, r in b.items():
         assert r.reconstruction_error == pytest.approx(a[i].reconstruction_error, rel=1e-9, abs=1e-12)
         assert r.is_anomaly == a[i].is_anomaly
+
+
+def test_empty_input_keeps_schema(spark):
+    empty = _frame(spark, []).where("false")
+    out = screen_groups(empty, "g", "v")
+    assert out.count() == 0
+    assert set(out.columns) >= {"g", "id", "v", "is_anomaly", "reconstruction_error", "pca1", "pca2"}
+    from vendorlens.operators.judges import DenyListJudge
+    from vendorlens.plans.review import judge_lists, product_lists, verdict_rows
+
+    scored = spark.createDataFrame([], "VENDOR_NAME string, PSG_Description string, is_anomaly boolean")
+    verdicts = verdict_rows(judge_lists(product_lists(scored), DenyListJudge([])))
+    assert verdicts.count() == 0 and "outlier_item" in verdicts.columns
+
+
+def test_axes_signed_and_power_iteration(spark, sf001):
+    from vendorlens.operators.pca import collapse_vectors, fit_collapsed
+
+    rows = vectors.given_vectors(spark, sf001)
+    models = {r.label: r for r in fit_collapsed(collapse_vectors(rows, "label", "embedding"), "label").collect()}
+    for m in models.values():
+        for axis in (m.axis1, m.axis2):
+            a = np.asarray(axis)
+            assert a[int(np.argmax(np.abs(a)))] > 0
+            assert np.linalg.norm(a) == pytest.approx(1.0, abs=1e-9)
+    power = vectors.power_iteration(spark, sf001).collect()
+    assert len(power) == 2 * len(models)
+    pdf = pq.read_table(f"{sf001}/embeddings.parquet").to_pandas()
+    for r in power:
+        x = np.vstack(pdf[pdf.label == r.label].embedding.to_numpy()).astype(np.float64)
+        std = x.std(axis=0)
+        z = np.where(std > 0, (x - x.mean(axis=0)) / np.where(std > 0, std, 1.0), 0.0)
+        vals, vecs = np.linalg.eigh(z.T @ z / len(z))
+        v = vecs[:, -r.component]
+        v = -v if v[int(np.argmax(np.abs(v)))] < 0 else v
+        if r.converged:
+            assert r.eigenvalue == pytest.approx(vals[-r.component], rel=1e-6)
+            np.testing.assert_allclose(r.axis, v, atol=1e-5)
