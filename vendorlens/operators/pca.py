@@ -246,32 +246,41 @@ def _power_schema(key_type: T.DataType) -> T.StructType:
 
 
 def power_axes(c: np.ndarray, components: int = 2, tol: float = 1e-10, max_rounds: int = 1000):
-    """Leading eigenpairs of a symmetric matrix by power iteration with
-    deflation. Each round multiplies, normalises and signs the vector so its
-    largest-magnitude element is positive; it stops when no element moves by
-    more than ``tol`` or after ``max_rounds`` rounds."""
+    """Leading eigenpairs of a symmetric positive semi-definite matrix by
+    repeated refinement, with deflation between components.
+
+    Each round squares the (deflated) matrix and rescales it, so it tends to
+    the projector on the leading axis even when the next eigenvalue is
+    close; the axis is its largest column, normalised and signed so its
+    largest-magnitude element is positive. Refinement stops when no element
+    of the axis moves by more than ``tol`` or after ``max_rounds`` rounds.
+    The eigenvalue is the Rayleigh quotient of the axis on the matrix.
+    """
     d = c.shape[0]
-    rng = np.random.default_rng(0)
     out = []
     m = c.copy()
     for comp in range(1, components + 1):
-        v = _orient(rng.standard_normal(d))
-        v /= np.linalg.norm(v)
+        p = m.copy()
+        v = np.zeros(d)
         converged = False
         rounds = 0
         while rounds < max_rounds:
             rounds += 1
-            w = m @ v
-            norm = np.linalg.norm(w)
-            if norm == 0.0:
-                converged = True
+            p = p @ p
+            scale = np.abs(p).max()
+            if scale == 0.0 or not np.isfinite(scale):
+                converged = scale == 0.0
                 break
-            w = _orient(w / norm)
+            p /= scale
+            col = p[:, int(np.argmax(np.linalg.norm(p, axis=0)))]
+            w = _orient(col / np.linalg.norm(col))
             if np.max(np.abs(w - v)) <= tol:
                 v = w
                 converged = True
                 break
             v = w
+        if not v.any():
+            v = np.eye(d)[0]
         lam = float(v @ m @ v)
         out.append((comp, lam, v, rounds, converged))
         m = m - lam * np.outer(v, v)
