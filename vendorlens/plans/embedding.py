@@ -122,7 +122,7 @@ def overwrite_scored_table(spark: SparkSession, data_dir: str, table: str | None
     from vendorlens.plans.screen import scored_purchases
 
     target = table or f"{scratch_database(spark)}.scored_purchases"
-    return overwrite_table(scored_purchases(spark, data_dir), target)
+    return overwrite_table(scored_purchases(spark, data_dir, save=False), target)
 
 
 def embedded_rows(spark: SparkSession, data_dir: str, embedder=None) -> DataFrame:

@@ -52,18 +52,23 @@ def screen_purchase_rows(purchases: DataFrame, text_vectors: DataFrame, model: s
 
 
 def scored_purchases(spark: SparkSession, data_dir: str, model: str = DEFAULT_MODEL, q: float = 0.99,
-                     columns: list[str] | None = None, with_vectors: bool = True) -> DataFrame:
+                     columns: list[str] | None = None, with_vectors: bool = True,
+                     save: bool = True) -> DataFrame:
     """Scored purchase lines from the purchase and embedding-cache tables.
 
     ``columns`` limits the purchase columns carried through (vendor and
     description are always read); ``with_vectors`` keeps the vector column.
+    With ``save`` the rows are checkpointed for reports that read them more
+    than once; a caller that writes them to a table passes ``save=False``,
+    so they are written once.
     """
     purchases = read_table(spark, data_dir, "purchase_orders")
     if columns is not None:
         wanted = set(columns) | {VENDOR, DESCRIPTION}
         purchases = purchases.select(*[c for c in PURCHASE_COLUMNS if c in wanted])
     vectors = read_table(spark, data_dir, "text_vectors")
-    return materialize(screen_purchase_rows(purchases, vectors, model, q, with_vectors))
+    rows = screen_purchase_rows(purchases, vectors, model, q, with_vectors)
+    return materialize(rows) if save else rows
 
 
 def screen_purchases(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
@@ -72,6 +77,6 @@ def screen_purchases(spark: SparkSession, data_dir: str, table: str | None = Non
     Returns the saved table. Without a table name the result goes to a fresh
     scratch database.
     """
-    scored = scored_purchases(spark, data_dir)
+    scored = scored_purchases(spark, data_dir, save=False)
     target = table or f"{scratch_database(spark)}.scored_purchases"
     return overwrite_table(scored, target)
