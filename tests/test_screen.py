@@ -201,3 +201,34 @@ def test_axes_signed_and_power_iteration(spark, sf001):
         if r.converged:
             assert r.eigenvalue == pytest.approx(vals[-r.component], rel=1e-6)
             np.testing.assert_allclose(r.axis, v, atol=1e-5)
+
+
+def test_hot_group_split_matches(spark):
+    # One group holds a third of the rows; forcing small splits spreads it
+    # over many tasks and must not change any score or flag.
+    rng = np.random.default_rng(11)
+    rows, i = [], 0
+    for g, n in [("hot", 600)] + [(f"g{k}", 60) for k in range(20)]:
+        base = rng.normal(size=(n // 2, 6)).round(2)
+        for r in range(n):
+            rows.append((g, i, [float(x) for x in base[r % len(base)]]))
+            i += 1
+    df = _frame(spark, rows)
+    plain = {r.id: r for r in screen_groups(df, "g", "v").collect()}
+    split = {r.id: r for r in screen_groups(df, "g", "v", split_rows=40).collect()}
+    assert plain.keys() == split.keys()
+    for k, a in plain.items():
+        b = split[k]
+        assert b.reconstruction_error == pytest.approx(a.reconstruction_error, rel=1e-9, abs=1e-12)
+        assert b.is_anomaly == a.is_anomaly
+
+
+def test_scan_reads_only_needed_columns(spark, sf001):
+    from vendorlens.plans.screen import attach_vectors
+    from vendorlens.sources.files import read_table
+
+    po = read_table(spark, sf001, "purchase_orders").select("VENDOR_NAME", "PSG_Description", "order_date")
+    df = attach_vectors(po.where(F.col("order_date") >= "2025-01-01"), read_table(spark, sf001, "text_vectors"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<VENDOR_NAME:string,PSG_Description:string,order_date:date>" in plan
+    assert "GreaterThanOrEqual(order_date,2025-01-01)" in plan

@@ -22,20 +22,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vendorlens.operators.joins import join_small
-from vendorlens.operators.pca import collapse_vectors, finite_vector, fit_collapsed, score_with_models
+from vendorlens.operators.pca import SPLIT_ROWS, collapse_vectors, finite_vector, fit_collapsed, score_with_models
 from vendorlens.operators.quantile import exact_group_percentile
 from vendorlens.session import materialize
 
 SCORE_COLUMNS = ["is_anomaly", "reconstruction_error", "pca1", "pca2"]
 
 
-def fit_and_score(df: DataFrame, key: str, vector: str, q: float = 0.99, weight: str | None = None):
+def fit_and_score(df: DataFrame, key: str, vector: str, q: float = 0.99, weight: str | None = None,
+                  split_rows: int = SPLIT_ROWS):
     """(fitted, scored_distinct): models with ``n_scored`` and ``threshold``
     per group, and every distinct (group, vector) with its weight ``_w``,
-    scores and flag."""
+    scores and flag. Groups with more than ``split_rows`` distinct vectors
+    are fitted from several hash splits."""
     usable = df.where(F.col(key).isNotNull() & finite_vector(vector))
     collapsed = collapse_vectors(usable, key, vector, weight)
-    models = fit_collapsed(collapsed, key)
+    models = fit_collapsed(collapsed, key, split_rows)
     distinct_scores = materialize(score_with_models(collapsed, models, key, "_vec"))
     thresholds = exact_group_percentile(distinct_scores, key, "reconstruction_error", q=q, weight="_w")
     thresholds = materialize(thresholds.withColumnRenamed("n", "n_scored"))
@@ -74,11 +76,11 @@ def attach_scores(df: DataFrame, flagged: DataFrame, key: str, vector: str) -> D
 
 
 def screen_groups(df: DataFrame, key: str, vector: str, q: float = 0.99,
-                  weight: str | None = None, keep_z: bool = False) -> DataFrame:
+                  weight: str | None = None, keep_z: bool = False, split_rows: int = SPLIT_ROWS) -> DataFrame:
     """All rows of ``df`` with a non-NULL key, plus ``is_anomaly``,
     ``reconstruction_error``, ``pca1`` and ``pca2``."""
     if keep_z:
         fitted = fit_screen(df, key, vector, q=q, weight=weight)
         return apply_screen(df.where(F.col(key).isNotNull()), fitted, key, vector, keep_z=True)
-    _, flagged = fit_and_score(df, key, vector, q, weight)
+    _, flagged = fit_and_score(df, key, vector, q, weight, split_rows)
     return attach_scores(df, flagged, key, vector)
