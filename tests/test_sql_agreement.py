@@ -23,6 +23,7 @@ CASES = [
     ("classifier_metrics", evaluation.classifier_metrics, evaluation.CLASSIFIER_METRICS_SQL),
     ("conflicting_labels", evaluation.conflicting_labels, evaluation.CONFLICTING_LABELS_SQL),
     ("oversized_product_lists", review.oversized_product_lists, review.OVERSIZED_PRODUCT_LISTS_SQL),
+    ("render_prompt", review.render_prompts, review.RENDER_PROMPT_SQL),
     ("dedupe_judge_retries", replies.dedupe_judge_retries, replies.DEDUPE_JUDGE_RETRIES_SQL),
     ("ingest_purchase_orders", quality.ingest_purchase_orders, quality.INGEST_PURCHASE_ORDERS_SQL),
 ]

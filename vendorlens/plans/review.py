@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vendorlens.functions.lists import DEFAULT_PROMPT_TEMPLATE, render_prompt
+from vendorlens.functions.lists import DEFAULT_PROMPT_TEMPLATE, render_prompt, split_template
 from vendorlens.functions.replies import parsed_reply
 from vendorlens.functions.text import DESCRIPTION, VENDOR, joined_length
 from vendorlens.operators.judges import call_judge, deny_list_judge
@@ -158,3 +158,17 @@ SELECT VENDOR_NAME, n_items,
        CAST(longest_item AS INTEGER) AS longest_item
 FROM s WHERE CASE WHEN n_items = 0 THEN 0 ELSE chars + n_items - 1 END > 8000
 """
+
+
+def _sql_literal(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+# Reference SQL (DuckDB dialect): the default prompt of every logged review
+# list, the template's text around the placeholder written as literals.
+RENDER_PROMPT_SQL = """
+SELECT DISTINCT vendor, products,
+       {head} || array_to_string(list_filter(products, lambda x: x IS NOT NULL), chr(10)) || {tail} AS prompt
+FROM judge_replies WHERE request_kind = 'review'
+""".format(head=_sql_literal(split_template(DEFAULT_PROMPT_TEMPLATE)[0]),
+           tail=_sql_literal(split_template(DEFAULT_PROMPT_TEMPLATE)[1]))
