@@ -25,6 +25,8 @@ CASES = [
     ("oversized_product_lists", review.oversized_product_lists, review.OVERSIZED_PRODUCT_LISTS_SQL),
     ("render_prompt", review.render_prompts, review.RENDER_PROMPT_SQL),
     ("dedupe_judge_retries", replies.dedupe_judge_retries, replies.DEDUPE_JUDGE_RETRIES_SQL),
+    ("extract_prediction", replies.extract_prediction, replies.EXTRACT_PREDICTION_SQL),
+    ("parse_responses", replies.parse_responses, replies.PARSE_RESPONSES_SQL),
     ("ingest_purchase_orders", quality.ingest_purchase_orders, quality.INGEST_PURCHASE_ORDERS_SQL),
 ]
 

@@ -165,3 +165,38 @@ WITH c AS (SELECT request_id, count(DISTINCT attempt) AS n_attempts, count(*) AS
 f AS (SELECT DISTINCT ON (request_id) * FROM judge_replies ORDER BY request_id, attempt DESC, reply_id ASC)
 SELECT f.*, c.n_attempts, c.n_logged FROM f JOIN c USING (request_id)
 """
+
+# Reference SQL (DuckDB dialect) for reading replies: a reply counts only
+# when the whole text is valid JSON and an object.
+_REPLY_OBJECTS_SQL = """
+WITH o AS (
+  SELECT reply_id,
+         CASE WHEN response IS NOT NULL AND json_valid(response) AND json_type(response) = 'OBJECT'
+              THEN CAST(response AS JSON) END AS obj
+  FROM judge_replies),
+f AS (
+  SELECT reply_id, obj, json_exists(obj, '$.is_outlier') AS has_flag,
+         json_type(obj, '$.is_outlier') AS ft, json_extract(obj, '$.is_outlier') AS fv,
+         json_type(obj, '$.outliers') = 'ARRAY'
+           AND coalesce(list_bool_and(list_transform(json_extract(obj, '$.outliers[*]'),
+                                                     lambda x: json_type(x) = 'VARCHAR')), true) AS outliers_ok
+  FROM o)
+"""
+
+_FLAG_SQL = """CASE WHEN ft = 'BOOLEAN' THEN CASE WHEN fv::VARCHAR = 'true' THEN 1 ELSE 0 END
+       WHEN ft IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND CAST(fv AS DOUBLE) IN (0, 1)
+         THEN CAST(CAST(fv AS DOUBLE) AS INTEGER) END"""
+
+EXTRACT_PREDICTION_SQL = _REPLY_OBJECTS_SQL + f"""
+SELECT reply_id,
+  CASE WHEN obj IS NULL THEN NULL WHEN NOT has_flag THEN 0 ELSE {_FLAG_SQL} END AS model_prediction
+FROM f
+"""
+
+PARSE_RESPONSES_SQL = _REPLY_OBJECTS_SQL + f"""
+SELECT reply_id,
+  CASE WHEN outliers_ok THEN json_extract_string(obj, '$.outliers[*]') END AS outliers,
+  {_FLAG_SQL} AS is_outlier,
+  CASE WHEN json_type(obj, '$.reason') = 'VARCHAR' THEN json_extract_string(obj, '$.reason') END AS reason
+FROM f
+"""
