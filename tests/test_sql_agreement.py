@@ -27,6 +27,8 @@ CASES = [
     ("dedupe_judge_retries", replies.dedupe_judge_retries, replies.DEDUPE_JUDGE_RETRIES_SQL),
     ("extract_prediction", replies.extract_prediction, replies.EXTRACT_PREDICTION_SQL),
     ("parse_responses", replies.parse_responses, replies.PARSE_RESPONSES_SQL),
+    ("validate_responses", replies.validate_responses, replies.VALIDATE_RESPONSES_SQL),
+    ("verdict_outlier_items", replies.verdict_outlier_items, replies.VERDICT_OUTLIER_ITEMS_SQL),
     ("ingest_purchase_orders", quality.ingest_purchase_orders, quality.INGEST_PURCHASE_ORDERS_SQL),
 ]
 

@@ -200,3 +200,53 @@ SELECT reply_id,
   CASE WHEN json_type(obj, '$.reason') = 'VARCHAR' THEN json_extract_string(obj, '$.reason') END AS reason
 FROM f
 """
+
+VALIDATE_RESPONSES_SQL = """
+WITH o AS (
+  SELECT reply_id, response, finish_reason,
+         CASE WHEN response IS NOT NULL AND json_valid(response) AND json_type(response) = 'OBJECT'
+              THEN CAST(response AS JSON) END AS obj
+  FROM judge_replies),
+f AS (
+  SELECT *, json_exists(obj, '$.is_outlier') AS has_flag,
+         json_type(obj, '$.is_outlier') AS ft, json_extract(obj, '$.is_outlier') AS fv,
+         json_type(obj, '$.outliers') = 'ARRAY'
+           AND coalesce(list_bool_and(list_transform(json_extract(obj, '$.outliers[*]'),
+                                                     lambda x: json_type(x) = 'VARCHAR')), true) AS outliers_ok
+  FROM o),
+p AS (
+  SELECT reply_id, finish_reason,
+    CASE WHEN response IS NULL THEN 'no_response'
+         WHEN NOT json_valid(response) THEN 'not_json'
+         WHEN obj IS NULL THEN 'not_object'
+         WHEN NOT json_exists(obj, '$.outliers') THEN 'missing_outliers'
+         WHEN NOT outliers_ok THEN 'bad_outliers'
+         WHEN NOT json_exists(obj, '$.reason') THEN 'missing_reason'
+         WHEN json_type(obj, '$.reason') <> 'VARCHAR' THEN 'bad_reason'
+         WHEN has_flag AND NOT coalesce(ft IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+                                        AND CAST(fv AS DOUBLE) IN (0, 1), false) THEN 'bad_flag'
+    END AS problem
+  FROM f)
+SELECT reply_id, problem IS NULL AS valid, problem, coalesce(finish_reason = 'length', false) AS truncated
+FROM p
+"""
+
+VERDICT_OUTLIER_ITEMS_SQL = """
+WITH r AS (
+  SELECT DISTINCT ON (request_id) * FROM judge_replies WHERE request_kind = 'review'
+  ORDER BY request_id, attempt DESC, reply_id ASC),
+o AS (
+  SELECT request_id, vendor, model,
+         CASE WHEN response IS NOT NULL AND json_valid(response) AND json_type(response) = 'OBJECT'
+              THEN CAST(response AS JSON) END AS obj
+  FROM r),
+l AS (
+  SELECT request_id, vendor, model, json_extract_string(obj, '$.outliers[*]') AS items
+  FROM o
+  WHERE json_type(obj, '$.outliers') = 'ARRAY'
+    AND coalesce(list_bool_and(list_transform(json_extract(obj, '$.outliers[*]'),
+                                              lambda x: json_type(x) = 'VARCHAR')), true))
+SELECT request_id, vendor, model, CAST(generate_subscripts(items, 1) - 1 AS INTEGER) AS position,
+       unnest(items) AS outlier_item
+FROM l
+"""
