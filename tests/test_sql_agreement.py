@@ -29,6 +29,9 @@ CASES = [
     ("parse_responses", replies.parse_responses, replies.PARSE_RESPONSES_SQL),
     ("validate_responses", replies.validate_responses, replies.VALIDATE_RESPONSES_SQL),
     ("verdict_outlier_items", replies.verdict_outlier_items, replies.VERDICT_OUTLIER_ITEMS_SQL),
+    ("hallucinated_outliers", replies.hallucinated_outliers, replies.HALLUCINATED_OUTLIERS_SQL),
+    ("verdicts", replies.verdicts, replies.VERDICTS_SQL),
+    ("judge_call_stats", replies.judge_call_stats, replies.JUDGE_CALL_STATS_SQL),
     ("ingest_purchase_orders", quality.ingest_purchase_orders, quality.INGEST_PURCHASE_ORDERS_SQL),
 ]
 

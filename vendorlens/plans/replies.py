@@ -250,3 +250,75 @@ SELECT request_id, vendor, model, CAST(generate_subscripts(items, 1) - 1 AS INTE
        unnest(items) AS outlier_item
 FROM l
 """
+
+HALLUCINATED_OUTLIERS_SQL = """
+WITH o AS (
+  SELECT reply_id, request_kind, model, products,
+         CASE WHEN response IS NOT NULL AND json_valid(response) AND json_type(response) = 'OBJECT'
+              THEN CAST(response AS JSON) END AS obj
+  FROM judge_replies),
+l AS (
+  SELECT reply_id, request_kind, model, products, json_extract_string(obj, '$.outliers[*]') AS items
+  FROM o
+  WHERE json_type(obj, '$.outliers') = 'ARRAY'
+    AND coalesce(list_bool_and(list_transform(json_extract(obj, '$.outliers[*]'),
+                                              lambda x: json_type(x) = 'VARCHAR')), true)),
+e AS (
+  SELECT reply_id, request_kind, model, products,
+         CAST(generate_subscripts(items, 1) - 1 AS INTEGER) AS position, unnest(items) AS outlier_item
+  FROM l),
+k AS (
+  SELECT *, CASE WHEN list_contains(products, outlier_item) THEN 'exact'
+                 WHEN coalesce(list_bool_or(list_transform(products,
+                        lambda x: lower(trim(x)) = lower(trim(outlier_item)))), false) THEN 'loose'
+                 ELSE 'unsent' END AS kind
+  FROM e)
+SELECT reply_id, request_kind, model, position, outlier_item, kind FROM k WHERE kind <> 'exact'
+"""
+
+VERDICTS_SQL = """
+WITH r AS (
+  SELECT DISTINCT ON (request_id) * FROM judge_replies WHERE request_kind = 'review'
+  ORDER BY request_id, attempt DESC, reply_id ASC),
+o AS (
+  SELECT *, CASE WHEN response IS NOT NULL AND json_valid(response) AND json_type(response) = 'OBJECT'
+                 THEN CAST(response AS JSON) END AS obj
+  FROM r),
+f AS (
+  SELECT *, json_type(obj, '$.is_outlier') AS ft, json_extract(obj, '$.is_outlier') AS fv,
+         json_type(obj, '$.outliers') = 'ARRAY'
+           AND coalesce(list_bool_and(list_transform(json_extract(obj, '$.outliers[*]'),
+                                                     lambda x: json_type(x) = 'VARCHAR')), true) AS outliers_ok
+  FROM o)
+SELECT request_id, vendor, products, vendor AS output_vendor, model, requested_at,
+  CASE WHEN ft = 'BOOLEAN' THEN CASE WHEN fv::VARCHAR = 'true' THEN 1 ELSE 0 END
+       WHEN ft IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND CAST(fv AS DOUBLE) IN (0, 1)
+         THEN CAST(CAST(fv AS DOUBLE) AS INTEGER) END AS is_outlier,
+  CASE WHEN json_type(obj, '$.reason') = 'VARCHAR' THEN json_extract_string(obj, '$.reason') END AS reason,
+  CASE WHEN outliers_ok THEN json_extract_string(obj, '$.outliers[*]') END AS outlier_item,
+  CASE WHEN response IS NULL THEN 'no response'
+       WHEN obj IS NOT NULL THEN NULL
+       WHEN starts_with(response, 'Error:') THEN response
+       ELSE 'unparsable' END AS error
+FROM f
+"""
+
+JUDGE_CALL_STATS_SQL = """
+WITH v AS (
+  SELECT j.*, c.valid FROM judge_replies j
+  JOIN (""" + VALIDATE_RESPONSES_SQL + """) c USING (reply_id)),
+q AS (
+  SELECT model, prompt_version, request_id, count(DISTINCT attempt) AS attempts
+  FROM judge_replies GROUP BY ALL)
+SELECT v.model, v.prompt_version, count(*) AS n_replies,
+       (SELECT count(*) FROM q WHERE q.model = v.model AND q.prompt_version = v.prompt_version) AS n_requests,
+       (SELECT count(*) FROM q WHERE q.model = v.model AND q.prompt_version = v.prompt_version
+                                 AND q.attempts > 1) AS n_retried,
+       count(*) FILTER (WHERE starts_with(response, 'Error:')) AS n_errors,
+       count(*) FILTER (WHERE response IS NULL) AS n_null,
+       count(*) FILTER (WHERE finish_reason = 'length') AS n_truncated,
+       count(*) FILTER (WHERE valid) AS n_valid,
+       quantile_cont(latency_ms, 0.5) AS latency_p50,
+       quantile_cont(latency_ms, 0.95) AS latency_p95
+FROM v GROUP BY v.model, v.prompt_version
+"""
