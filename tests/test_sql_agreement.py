@@ -22,6 +22,8 @@ CASES = [
     ("upsert_purchase_corrections", quality.upsert_purchase_corrections, quality.UPSERT_PURCHASE_CORRECTIONS_SQL),
     ("classifier_metrics", evaluation.classifier_metrics, evaluation.CLASSIFIER_METRICS_SQL),
     ("conflicting_labels", evaluation.conflicting_labels, evaluation.CONFLICTING_LABELS_SQL),
+    ("judge_eval_rows", evaluation.judge_eval_rows, evaluation.JUDGE_EVAL_ROWS_SQL),
+    ("compare_judges", evaluation.compare_judges, evaluation.COMPARE_JUDGES_SQL),
     ("oversized_product_lists", review.oversized_product_lists, review.OVERSIZED_PRODUCT_LISTS_SQL),
     ("render_prompt", review.render_prompts, review.RENDER_PROMPT_SQL),
     ("dedupe_judge_retries", replies.dedupe_judge_retries, replies.DEDUPE_JUDGE_RETRIES_SQL),

@@ -165,3 +165,48 @@ WHERE products IS NOT NULL AND ground_truth IS NOT NULL
 GROUP BY vendor, products
 HAVING count(*) FILTER (WHERE ground_truth = 1) > 0 AND count(*) FILTER (WHERE ground_truth = 0) > 0
 """
+
+JUDGE_EVAL_ROWS_SQL = """
+WITH r AS (
+  SELECT DISTINCT ON (request_id) * FROM judge_replies
+  WHERE request_kind = 'eval' AND list_id IS NOT NULL
+  ORDER BY request_id, attempt DESC, reply_id ASC),
+c AS (
+  SELECT DISTINCT ON (list_id, model) * FROM r
+  ORDER BY list_id, model, requested_at DESC, request_id DESC),
+o AS (
+  SELECT c.*, CASE WHEN response IS NOT NULL AND json_valid(response) AND json_type(response) = 'OBJECT'
+                   THEN CAST(response AS JSON) END AS obj
+  FROM c),
+f AS (
+  SELECT *, json_exists(obj, '$.is_outlier') AS has_flag,
+         json_type(obj, '$.is_outlier') AS ft, json_extract(obj, '$.is_outlier') AS fv
+  FROM o)
+SELECT l.list_id, l.vendor, l.ground_truth, f.model, f.prompt_version,
+  CASE WHEN obj IS NULL THEN NULL WHEN NOT has_flag THEN 0
+       WHEN ft = 'BOOLEAN' THEN CASE WHEN fv::VARCHAR = 'true' THEN 1 ELSE 0 END
+       WHEN ft IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND CAST(fv AS DOUBLE) IN (0, 1)
+         THEN CAST(CAST(fv AS DOUBLE) AS INTEGER) END AS model_prediction,
+  f.response AS model_response
+FROM labelled_lists l JOIN f USING (list_id)
+"""
+
+COMPARE_JUDGES_SQL = """
+WITH e AS (""" + JUDGE_EVAL_ROWS_SQL + """),
+c AS (
+  SELECT model, prompt_version,
+         count(*) FILTER (WHERE ground_truth = 1 AND model_prediction = 1) AS tp,
+         count(*) FILTER (WHERE ground_truth = 0 AND model_prediction = 1) AS fp,
+         count(*) FILTER (WHERE ground_truth = 1 AND model_prediction = 0) AS fn,
+         count(*) FILTER (WHERE ground_truth = 0 AND model_prediction = 0) AS tn,
+         count(*) FILTER (WHERE ground_truth IS NULL OR model_prediction IS NULL) AS n_excluded
+  FROM e GROUP BY model, prompt_version)
+SELECT model, prompt_version, tp, fp, fn, tn, tp + fp + fn + tn AS n_examples,
+       (tp + tn) / nullif(tp + fp + fn + tn, 0) AS accuracy,
+       tp / nullif(tp + fp, 0) AS precision,
+       tp / nullif(tp + fn, 0) AS recall,
+       2 * (tp / nullif(tp + fp, 0)) * (tp / nullif(tp + fn, 0))
+         / nullif(tp / nullif(tp + fp, 0) + tp / nullif(tp + fn, 0), 0) AS f1,
+       n_excluded
+FROM c
+"""
