@@ -10,6 +10,10 @@ from vendorlens.plans import embedding, evaluation, quality, replies, review
 CASES = [
     ("embedding_text", embedding.embedding_text_rows, embedding.EMBEDDING_TEXT_SQL),
     ("embed_text", embedding.embed_text, embedding.EMBED_TEXT_SQL),
+    ("create_if_absent", embedding.create_if_absent_job, embedding.CREATED_TABLE_SQL),
+    ("add_column", embedding.add_column_job, embedding.ADDED_COLUMN_SQL),
+    ("backfill_embeddings", embedding.backfill_embeddings, embedding.BACKFILLED_TABLE_SQL),
+    ("embed_purchases", embedding.embed_purchases, embedding.BACKFILLED_TABLE_SQL),
     ("table_scan", quality.table_scan, quality.TABLE_SCAN_SQL),
     ("dedupe_purchases", quality.dedupe_purchases, quality.DEDUPE_PURCHASES_SQL),
     ("vendor_name_variants", quality.vendor_name_variants, quality.VENDOR_NAME_VARIANTS_SQL),

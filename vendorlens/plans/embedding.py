@@ -157,3 +157,19 @@ s AS (
 SELECT embedding_input_string, list(CAST(v AS DOUBLE) ORDER BY j) AS embedding_output
 FROM s GROUP BY embedding_input_string
 """
+
+# The embedded table after its steps: created, with the vector column added
+# (all NULL), and backfilled (every text's hashing vector).
+CREATED_TABLE_SQL = EMBEDDING_TEXT_SQL
+
+ADDED_COLUMN_SQL = """
+SELECT *, VENDOR_NAME || '_' || PSG_Description AS embedding_input_string,
+       CAST(NULL AS DOUBLE[]) AS embedding_output
+FROM purchase_orders
+"""
+
+BACKFILLED_TABLE_SQL = f"""
+WITH p AS ({EMBEDDING_TEXT_SQL}),
+e AS ({EMBED_TEXT_SQL})
+SELECT p.*, e.embedding_output FROM p LEFT JOIN e USING (embedding_input_string)
+"""
