@@ -51,15 +51,18 @@ def exact_group_percentile(df: DataFrame, key: str, value: str, q: float = 0.99,
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
     rows = (df.where(F.col(key).isNotNull() & F.col(value).isNotNull())
             .select(F.col(key).alias("_k"), F.col(value).cast("double").alias("_v"), w.alias("_w")))
-    wide = (rows.groupBy("_k").agg(F.approx_count_distinct("_v", 0.05).alias("_nd"))
-            .where(F.col("_nd") > F.lit(map_limit * 0.8)).select("_k"))
-    wide = materialize(wide)
 
     def mapped(part: DataFrame) -> DataFrame:
         return (part.groupBy("_k")
                 .agg(F.sum("_w").alias("n"), F.percentile("_v", F.lit(q), F.col("_w")).alias("threshold"))
                 .select(F.col("_k").alias(key), F.col("n").cast("long").alias("n"), "threshold"))
 
+    # No group can hold more distinct values than the whole input has rows.
+    if rows.count() <= map_limit * 0.8:
+        return mapped(rows)
+    wide = (rows.groupBy("_k").agg(F.approx_count_distinct("_v", 0.05).alias("_nd"))
+            .where(F.col("_nd") > F.lit(map_limit * 0.8)).select("_k"))
+    wide = materialize(wide)
     if wide.isEmpty():
         return mapped(rows)
     narrow = mapped(join_small(rows, wide, "_k", how="left_anti"))
