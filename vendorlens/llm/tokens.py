@@ -70,7 +70,7 @@ class Encoder:
         """All ids of the texts, each followed by the id ``end``, and their
         offsets. A null text has the end id alone."""
         words = split_words(texts)
-        encoded = self._chunks(words.distinct.to_pylist())
+        encoded = self._chunks(words.distinct.to_numpy(zero_copy_only=False).tolist())
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
         flat = np.frombuffer(b"".join(encoded), np.uint32)
         starts = np.cumsum(sizes) - sizes

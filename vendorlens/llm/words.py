@@ -108,7 +108,7 @@ def word_hashes(words: Words) -> np.ndarray:
     """A 64-bit hash of each word, equal in every process."""
     import xxhash
 
-    distinct = words.distinct.to_pylist()
+    distinct = words.distinct.to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
     return hashes[words.codes]
 
