@@ -49,8 +49,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH, size: i
     Every stretch of ``length`` bytes in a text holds at least one: the string
     of ``size`` bytes with the least hash in it, or all of them if several tie.
     """
-    n = len(data) - length + 1
-    if n <= 0:
+    if len(data) < length:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
     hashes = mix(np.arange(1, 257))[data]
     done = 1
@@ -58,10 +57,15 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH, size: i
         step = min(done, size - done)
         hashes = mix(hashes[:-step] * _POWER + hashes[step:])
         done += step
-    span = length - size + 1
+    return select_anchors(hashes, np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data)), length, length - size + 1)
+
+
+def select_anchors(hashes: np.ndarray, left: np.ndarray, length: int, span: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places with the least of ``span`` neighbouring hashes, and those hashes.
+    A stretch counts if ``length`` units are ``left`` in its text."""
+    n = min(len(hashes), len(left))
     least = _sliding(hashes, span, np.minimum, np.iinfo(np.uint64).max)[:n]
-    left = np.repeat(offsets[1:], np.diff(offsets))[:n] - np.arange(n)
-    least[left < length] = 0  # a stretch that would run into the next text
+    least[left[:n] < length] = 0  # a stretch that would run into the next text
     # A place is an anchor if its hash is the least of some stretch over it.
     reach = np.zeros(len(hashes) + span - 1, np.uint64)
     reach[span - 1:span - 1 + n] = least
