@@ -184,7 +184,7 @@ def near_duplicate_classes(docs: DataFrame, n: int = N_WORDS, similarity: float
     sizes = members.groupBy("root").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     planned = members.join(sizes, "root").select("id", "root", "blocks")
-    sets = texts.join(planned, texts["doc_id"] == planned["id"]).select("id", "root", "blocks", "text").mapInArrow(
+    sets = texts.join(planned.hint("merge"), texts["doc_id"] == planned["id"]).select("id", "root", "blocks", "text").mapInArrow(
         _shingle_rows(n), "id long, root long, blocks int, shingles binary").dropDuplicates(["id"])
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     dealt = (sets.withColumn("block", block)
@@ -216,7 +216,7 @@ def first_of_each_class(docs: DataFrame, **options) -> DataFrame:
     classes = near_duplicate_classes(docs, **options)
     # Only the documents to drop are listed.
     later = classes.where("doc_id != class_id").select(F.col("doc_id").alias("_later")).distinct()
-    return docs.join(later, docs["doc_id"].cast("long") == later["_later"], "left_anti")
+    return docs.join(later.hint("merge"), docs["doc_id"].cast("long") == later["_later"], "left_anti")
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
