@@ -123,7 +123,7 @@ def remove_shared_chunks(docs: DataFrame, removed: str = "removed_lines") -> Dat
     by_doc = saved(found.groupBy("doc_id").agg(F.collect_set("chunk").alias("_chunks")), "repeated")
 
     # Byte comparison: all chunks of a hash are equal if the least and the greatest are.
-    texts = (source.join(by_doc, "doc_id").select(F.col("text").alias("_text"), "_chunks")
+    texts = (source.join(by_doc.hint("merge"), "doc_id").select(F.col("text").alias("_text"), "_chunks")
              .mapInArrow(_shared_chunks, "hash long, chunk string"))
     unequal = saved(texts.groupBy("hash").agg(F.min("chunk").alias("a"), F.max("chunk").alias("b"))
                     .where("a != b").select("hash"), "unequal")
@@ -132,7 +132,7 @@ def remove_shared_chunks(docs: DataFrame, removed: str = "removed_lines") -> Dat
         by_doc = (split.join(unequal, split["chunk.hash"] == unequal["hash"], "left_anti")
                   .groupBy("doc_id").agg(F.collect_set("chunk").alias("_chunks")))
 
-    joined = named.join(by_doc, named[id_].cast("long") == by_doc["doc_id"], "left").drop("doc_id")
+    joined = named.join(by_doc.hint("merge"), named[id_].cast("long") == by_doc["doc_id"], "left").drop("doc_id")
     fields = [f"c{i} {f.dataType.simpleString()}" for i, f in enumerate(docs.schema.fields)]
     cut = joined.mapInArrow(_without(named.columns.index(text), len(named.columns)), ", ".join([*fields, "removed int"]))
     return cut.toDF(*docs.columns, removed)
