@@ -32,38 +32,23 @@ def decode_product_list(text: Column | str) -> Column:
     return F.when(F.coalesce(whole & strings_only, F.lit(False)), arr)
 
 
-# The default judge prompt: the domain, rules that favour not flagging and
-# exempt transport, the reply format, worked examples, and the product list
-# last. Doubled braces stand for literal braces; {products} is filled in.
-DEFAULT_PROMPT_TEMPLATE = """You review the purchases of an electricity network operator, a company that builds, runs and maintains power generation, transmission and distribution assets. It normally buys:
-
-- electrical equipment and components (transformers, switchgear, cable, conductors, meters)
-- tools, maintenance supplies and personal protective equipment
-- office supplies, IT and professional services
-- transport, freight, courier and delivery services for its parts and equipment
-
-Task: name the products in the list below that clearly do not belong to what such a company buys.
-1. Outliers are rare. Flag an item only when you are sure it has no use in the operator's work.
-2. Judge by relevance to the operator's purpose, not by broad category.
-3. Never flag transport, freight, courier or delivery charges.
-4. When an item could reasonably be bought for operations, maintenance or the office, do not flag it.
-
-Reply with one JSON object and nothing else, with these keys:
-- "outliers": the flagged products, copied exactly from the list (an empty array if none)
-- "is_outlier": 1 if any product is flagged, else 0
-- "reason": a short explanation
-
-Examples:
-Products: ["distribution transformer", "copper cable", "desk chair", "courier delivery"]
-Reply: {{"outliers": [], "is_outlier": 0, "reason": "Every item is normal for a network operator, including office furniture and delivery."}}
-
-Products: ["surge arrester", "safety helmet", "surfboard"]
-Reply: {{"outliers": ["surfboard"], "is_outlier": 1, "reason": "A surfboard has no use in network operations."}}
-
-Products: ["insulation tester", "freight charge", "SCADA licence"]
-Reply: {{"outliers": [], "is_outlier": 0, "reason": "Test equipment, freight and control software all fit the operator."}}
-
-Products:
+# The default judge prompt. It states the reply's fields, then what each catalogue
+# category means for the verdict, and ends with the list. Doubled braces stand for
+# literal braces; {products} is filled in.
+DEFAULT_PROMPT_TEMPLATE = """Return a JSON object with three fields and no other text:
+  outliers    array of strings, each spelled as in the list
+  is_outlier  1 when outliers has an entry, otherwise 0
+  reason      one sentence
+
+The list at the end holds everything one supplier sold to a power grid company. An entry is an outlier when its product group is "off_domain": leisure or household goods that no substation, line crew, depot or office would order. The groups "electrical", "maintenance", "safety", "civil", "it", "office" and "transport" are all in order, and so is an entry too vague to place.
+
+List: dielectric safety boots medium; karaoke system; freight charge per week
+{{"outliers": ["karaoke system"], "is_outlier": 1, "reason": "A karaoke system is a leisure good."}}
+
+List: current transformer 33kV; toner cartridge monthly
+{{"outliers": [], "is_outlier": 0, "reason": "Both groups are regular purchases."}}
+
+List, one entry per line:
 {products}
 """
 
