@@ -6,11 +6,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from vendorlens.plans import embedding, quality
+from vendorlens.operators.embedders import HashingEmbedder
 from vendorlens.session import scratch_database
+from vendorlens.sources import tables
 from vendorlens.sources.files import read_table
 from vendorlens.sources.tables import add_column, create_if_absent, overwrite_table
 
 
+class FailingEmbedder(HashingEmbedder):
+    """The hashing embedder, except that it fails on some texts."""
+
+    def __init__(self, texts: set[str]):
+        super().__init__()
+        self.texts = texts
+
+    def column(self, text):
+        failure = F.raise_error(F.concat(F.lit("no vector for "), text)).cast("array<double>")
+        return F.when(text.isin(*self.texts), failure).otherwise(super().column(text))
+
+
 def test_create_if_absent_never_overwrites(spark):
     name = f"{scratch_database(spark)}.t"
     first = spark.createDataFrame([(1, "a")], "id int, s string")
@@ -52,8 +66,11 @@ def test_embedding_stage_rerun_and_resume(spark, sf0001):
     part = f"{db}.part"
     embedding.create_embedded_table(spark, sf0001, part)
     add_column(spark, part, "embedding_output", "array<double>")
-    embedding.backfill_vectors(spark, part, only_missing=True, chunks=4, stop_after=1)
-    assert embedding.missing_count(spark, part) > 0
+    last = spark.table(part).where(embedding.text_chunk(4) == 3).agg(F.min(embedding.TEXT)).first()[0]
+    missing = embedding.missing_count(spark, part)
+    with pytest.raises(Exception, match="no vector for"):
+        embedding.backfill_vectors(spark, part, FailingEmbedder({last}), only_missing=True, chunks=4)
+    assert 0 < embedding.missing_count(spark, part) < missing
     resumed = embedding.backfill_vectors(spark, part, only_missing=True)
     got = sorted((r.line_id, str(r.extracted_at), r.embedding_input_string,
                   tuple(r.embedding_output) if r.embedding_output else None) for r in resumed.collect())
@@ -63,6 +80,58 @@ def test_embedding_stage_rerun_and_resume(spark, sf0001):
     assert all(len(e) == 16 for *_, e in got if e is not None)
 
 
+def test_backfill_reuses_held_vectors(spark):
+    """A row keeps its vector, and rows of the same text take it unsent."""
+    name = f"{scratch_database(spark)}.t"
+    rows = [(1, "a", [7.0]), (2, "a", None), (3, "b", None), (4, None, None), (5, "c", [1.0]), (6, "c", [2.0])]
+    create_if_absent(spark, name, spark.createDataFrame(
+        rows, f"id int, {embedding.TEXT} string, {embedding.VECTOR} array<double>"))
+    out = embedding.backfill_vectors(spark, name, FailingEmbedder({"a", "c"}), only_missing=True)
+    got = {r["id"]: r[embedding.VECTOR] for r in out.collect()}
+    assert len(got.pop(3)) == 16
+    assert got == {1: [7.0], 2: [7.0], 4: None, 5: [1.0], 6: [2.0]}
+
+
+@pytest.mark.parametrize("step", ["write", "switch", "after"])
+def test_stopped_replacement_keeps_all_rows(spark, monkeypatch, step):
+    """A merge stopped at any step and started again gives the full table."""
+    name = f"{scratch_database(spark)}.t"
+    create_if_absent(spark, name, spark.range(10))
+    more = spark.table(name).union(spark.range(10, 15))
+    switch = tables.point_at
+
+    def stopped(*args):
+        if step == "after":
+            switch(*args)
+        raise KeyboardInterrupt
+
+    if step == "write":
+        failing = more.select(F.when(F.col("id") == 14, F.raise_error(F.lit("stopped")).cast("long")).otherwise(F.col("id")).alias("id"))
+        with pytest.raises(Exception, match="stopped"):
+            tables.swap_in(spark, name, failing)
+    else:
+        monkeypatch.setattr(tables, "point_at", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            tables.swap_in(spark, name, more)
+        monkeypatch.undo()
+    assert spark.table(name).count() == (15 if step == "after" else 10)
+    again = spark.table(name).union(spark.range(10, 15)).distinct()
+    assert sorted(r.id for r in tables.swap_in(spark, name, again).collect()) == list(range(15))
+
+
+def test_replacements_keep_the_version_before(spark):
+    """Frames made before a replacement still read; older versions go."""
+    db = scratch_database(spark)
+    create_if_absent(spark, f"{db}.t", spark.range(1))
+    for n in range(2, 6):
+        before = spark.table(f"{db}.t")
+        tables.swap_in(spark, f"{db}.t", spark.range(n))
+        assert before.count() == n - 1 and spark.table(f"{db}.t").count() == n
+    assert len(spark.catalog.listTables(db)) == 3
+    with pytest.raises(ValueError):
+        tables.swap_in(spark, f"{db}.t", spark.range(3).toDF("x"))
+
+
 def test_merge_order_does_not_matter(spark, sf0001):
     po = read_table(spark, sf0001, "purchase_orders")
     expected = sorted(map(tuple, quality.latest_versions(po).select(*quality.PURCHASE_COLUMNS).collect()), key=repr)

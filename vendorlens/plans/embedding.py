@@ -11,7 +11,7 @@ each, so an interrupted run resumes with only the texts still missing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendorlens.functions.text import TEXT, embedding_text
@@ -49,42 +49,42 @@ def missing_count(spark: SparkSession, table: str) -> int:
 
 
 def backfill_vectors(spark: SparkSession, table: str, embedder=None, only_missing: bool = False,
-                     chunks: int = 1, stop_after: int | None = None) -> DataFrame:
+                     chunks: int = 1) -> DataFrame:
     """Set the vector of every row of ``table`` from its text.
 
-    With ``only_missing`` rows that already hold a vector keep it and their
-    texts are not sent again; a table with nothing missing is left as it is.
-    Texts are processed in ``chunks`` hash chunks, the table being replaced
-    after each; ``stop_after`` ends the run after that many chunks (an
-    interrupted run). Each replacement writes the whole new table before
-    the old one is dropped.
+    With ``only_missing`` rows that hold a vector keep it, and a text that has a
+    vector in any row is not sent again: its other rows take that vector. A table
+    with nothing missing is left as it is. Texts are processed in ``chunks`` hash
+    chunks; the table is replaced after each, so a stopped run loses one chunk.
     """
     embedder = embedder or HashingEmbedder()
     if only_missing and missing_count(spark, table) == 0:
         return spark.table(table)
-    done = 0
     for chunk in range(chunks):
-        if stop_after is not None and done >= stop_after:
-            break
-        current = materialize(spark.table(table))
-        in_chunk = F.pmod(F.xxhash64(F.col(TEXT)), F.lit(chunks)) == chunk
-        need = in_chunk & F.col(TEXT).isNotNull()
-        if only_missing:
-            need = need & F.col(VECTOR).isNull()
-        todo = distinct_texts(current.where(need), TEXT)
-        vectors = materialize(embed_texts(todo, TEXT, embedder, "_new"))
+        current = spark.table(table)
         dtype = current.schema[VECTOR].dataType
-        updated = (current.join(vectors, TEXT, "left")
-                   .withColumn(VECTOR, F.coalesce(F.col("_new").cast(dtype), F.col(VECTOR)))
-                   .select(*current.columns))
-        if not only_missing:
-            updated = updated.withColumn(
-                VECTOR, F.when(F.col(TEXT).isNull(), F.lit(None).cast(dtype)).otherwise(F.col(VECTOR)))
-        swap_in(spark, table, updated)
-        done += 1
+        in_chunk = current.where(F.col(TEXT).isNotNull() & (text_chunk(chunks) == chunk))
+        if only_missing:
+            held = F.max(VECTOR).alias("_held")
+            lacking = materialize(in_chunk.groupBy(TEXT).agg(held, F.count_if(F.col(VECTOR).isNull()).alias("_missing"))
+                                  .where("_missing > 0").drop("_missing"))
+            sent = embed_texts(lacking.where("_held IS NULL").select(TEXT), TEXT, embedder, "_new")
+            vectors = (lacking.where("_held IS NOT NULL").withColumnRenamed("_held", "_new")
+                       .unionByName(sent.withColumn("_new", F.col("_new").cast(dtype))))
+            value = F.coalesce(F.col(VECTOR), F.col("_new"))
+        else:
+            vectors = embed_texts(distinct_texts(in_chunk, TEXT), TEXT, embedder, "_new")
+            value = F.when(F.col(TEXT).isNotNull(), F.coalesce(F.col("_new").cast(dtype), F.col(VECTOR)))
+        updated = current.join(materialize(vectors), TEXT, "left").withColumn(VECTOR, value)
+        swap_in(spark, table, updated.select(*current.columns))
     return spark.table(table)
 
 
+def text_chunk(chunks: int) -> Column:
+    """The hash chunk of a row's text."""
+    return F.pmod(F.xxhash64(F.col(TEXT)), F.lit(chunks))
+
+
 def embed_purchases_into(spark: SparkSession, data_dir: str, table: str, embedder=None) -> DataFrame:
     """Create if absent, add the vector column if missing, fill every
     missing vector. A rerun finds nothing missing and changes nothing."""

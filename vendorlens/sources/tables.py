@@ -6,8 +6,7 @@ supports (Parquet by default).
 
 * :func:`create_if_absent` writes a query's rows only when the name is free;
 * :func:`add_column` adds a nullable column once and is a no-op afterwards;
-* :func:`backfill_column` recomputes a column for every row (or only the
-  missing ones) and swaps the result in under the table's name;
+* :func:`swap_in` replaces a table's rows by one catalog change;
 * :func:`overwrite_table` replaces both data and schema.
 """
 
@@ -15,8 +14,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from vendorlens.session import materialize
@@ -74,25 +72,37 @@ def overwrite_table(rows: DataFrame, name: str, fmt: str = DEFAULT_FORMAT) -> Da
 
 
 def swap_in(spark: SparkSession, name: str, rows: DataFrame, fmt: str = DEFAULT_FORMAT) -> DataFrame:
-    """Replace ``name`` by ``rows`` through a fully written staging table.
+    """Replace the rows of ``name`` by ``rows``, which has the same columns.
 
-    The new contents are written completely under a staging name first;
-    only then is the old table dropped and the staging table renamed, so a
-    failed write leaves the old table intact.
+    The new rows are written completely as a table of their own, a version,
+    before one catalog change points ``name`` at its files. A run stopped at
+    any step leaves the old rows or the new ones under ``name``, never none,
+    and ``rows`` may read ``name`` itself.
+
+    Frames made before the change still read the version before. Versions older
+    than that are dropped if this run wrote them; others stay in the catalog as
+    ``<name>__version_<id>`` until their owner drops them.
     """
-    staging = f"{name}__staging_{uuid.uuid4().hex[:8]}"
-    rows.write.format(fmt).mode("errorifexists").saveAsTable(staging)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
+    columns = spark.table(name).dtypes
+    if columns != rows.dtypes:
+        raise ValueError(f"the new rows of {name} must have its columns")
+    version = f"{name}__version_{uuid.uuid4().hex[:8]}"
+    rows.write.format(fmt).mode("errorifexists").saveAsTable(version)
+    point_at(spark, name, version)
+    written = _versions.setdefault((spark.sparkContext.applicationId, name), [])
+    written.append(version)
+    while len(written) > 2:
+        spark.sql(f"DROP TABLE IF EXISTS {written.pop(0)}")
     return spark.table(name)
 
 
-def backfill_column(spark: SparkSession, name: str, column: str, value: Column,
-                    only_missing: bool = False, fmt: str = DEFAULT_FORMAT) -> DataFrame:
-    """Set ``column`` of every row of ``name`` to ``value`` (an expression
-    over the table's other columns), or only where it is NULL."""
-    current = spark.table(name)
-    new_value = F.coalesce(F.col(column), value) if only_missing else value
-    dtype = current.schema[column].dataType
-    rows = current.withColumn(column, new_value.cast(dtype))
-    return swap_in(spark, name, rows, fmt)
+# Versions that this process wrote, by application and table, oldest first.
+_versions: dict[tuple[str, str], list[str]] = {}
+
+
+def point_at(spark: SparkSession, name: str, version: str) -> None:
+    """Let ``name`` read the files of ``version``."""
+    facts = spark.sql(f"DESCRIBE TABLE EXTENDED {version}").where("col_name = 'Location'").first()
+    location = facts["data_type"].replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(name)
