@@ -93,29 +93,49 @@ def _find_anchors(length: int):
     return find
 
 
-def _surroundings(length: int):
-    """For each place, the bytes that a passage through its anchor can reach.
-    They are sent once for each batch and key."""
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _surroundings(data: bytes, place: int, length: int) -> tuple[bytes, int, bytes]:
+    """The bytes that a passage through the anchor at ``place`` can reach, how
+    many of them stand before it, and a key of both."""
+    start = max(0, place - (length - ANCHOR))
+    around, before = data[start:place + length], place - start
+    return around, before, hashlib.blake2b(around + before.to_bytes(4, "little"), digest_size=16).digest()
+
+
+def _name_surroundings(length: int):
+    """The key of each place's surroundings."""
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: dict[str, list] = {k: [] for k in ("doc_id", "place", "anchor", "key", "before", "around")}
-            seen = set()
+            rows = []
             for doc, text, places in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "places"))):
                 data = text.encode()
-                for p in places:
-                    start = max(0, p["place"] - (length - ANCHOR))
-                    around = data[start:p["place"] + length]
-                    before = p["place"] - start
-                    key = hashlib.blake2b(around + before.to_bytes(4, "little"), digest_size=16).digest()
-                    for name, value in zip(out, (doc, p["place"], p["anchor"], key, before, None if key in seen else around)):
-                        out[name].append(value)
-                    seen.add(key)
-            types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(out.values(), types)], names=list(out))
+                rows += [(doc, p["place"], p["anchor"], _surroundings(data, p["place"], length)[2]) for p in places]
+            yield _batch(rows, doc_id=pa.int64(), place=pa.int64(), anchor=pa.int64(), key=pa.binary())
+
+    return name
+
+
+def _cut_surroundings(length: int):
+    """The surroundings of the places in ``wanted``. Where rows share a ``doc_id``,
+    the key tells whose place it is."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for text, wanted in zip(*(batch.column(c).to_pylist() for c in ("text", "wanted"))):
+                data = text.encode()
+                for w in wanted:
+                    around, before, key = _surroundings(data, w["place"], length)
+                    if key == w["key"]:
+                        rows.append((w["anchor"], key, w["n"], before, around))
+            yield _batch(rows, anchor=pa.int64(), key=pa.binary(), n=pa.int64(), before=pa.int32(), around=pa.binary())
 
     return cut
 
 
+def _batch(rows: list[tuple], **types: pa.DataType) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [()] * len(types)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values())], names=list(types))
+
+
 def _agreement(rows: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Length of the common start of rows ``a`` and ``b``."""
     differ = rows[a] != rows[b]
@@ -221,16 +241,20 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     by_doc = places.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_set(F.struct("place", "anchor")).alias("places"))
     touched = saved(comparable.join(by_doc.hint("merge"), "doc_id"), "touched")
 
-    around = saved(touched.mapInArrow(
-        _surroundings(length), "doc_id long, place long, anchor long, key binary, before int, around binary"), "around")
-    different = saved(around.groupBy("key").agg(
-        F.count("*").alias("n"), F.max("around").alias("around"), F.first("anchor").alias("anchor"),
-        F.first("before").alias("before")), "surroundings")
+    # Equal surroundings are counted by key and cut from one of their texts only.
+    named = saved(touched.select("doc_id", "text", "places").mapInArrow(
+        _name_surroundings(length), "doc_id long, place long, anchor long, key binary"), "named")
+    different = saved(named.groupBy("key").agg(
+        F.count("*").alias("n"), F.min(F.struct("doc_id", "place", "anchor")).alias("at")), "different")
+    wanted = different.groupBy(F.col("at.doc_id").alias("doc_id")).agg(
+        F.collect_list(F.struct("at.place", "at.anchor", "key", "n")).alias("wanted"))
+    around = (touched.select("doc_id", "text").join(wanted.hint("merge"), "doc_id").select("text", "wanted")
+              .mapInArrow(_cut_surroundings(length), "anchor long, key binary, n long, before int, around binary"))
     buckets = max(1, different.count() // BUCKET_ROWS)
-    solved = (different.withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(buckets))).groupBy("bucket")
+    solved = (around.withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(buckets))).groupBy("bucket")
               .applyInPandas(_solve(length), "key binary, reaches array<int>").where(F.size("reaches") > 0))
     pair = F.explode(F.sequence(F.lit(0), F.size("reaches") - 2, F.lit(2)))
-    spans = (around.select("doc_id", "place", "key").join(solved, "key").withColumn("i", pair)
+    spans = (named.select("doc_id", "place", "key").join(solved, "key").withColumn("i", pair)
              .select("doc_id", F.struct((F.col("place") - F.get("reaches", "i")).alias("first"),
                                         (F.col("place") + F.get("reaches", F.col("i") + 1)).alias("last")).alias("span"))
              .groupBy("doc_id").agg(F.collect_set("span").alias("spans")))
