@@ -6,7 +6,9 @@ import hashlib
 import random
 from collections import Counter
 
-from vendorlens.llm.repeated_bytes import documents_without_repeats, without_repeats
+import pyarrow as pa
+
+from vendorlens.llm.repeated_bytes import documents_without_repeats, joined_spans, without_repeats
 
 
 def brute(docs, length=400):
@@ -47,3 +49,10 @@ def test_like_counting_all_windows(spark):
 def test_documents(spark, sf0001):
     docs = [(r.doc_id, r.text.encode()) for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()]
     assert sorted(map(tuple, documents_without_repeats(spark, sf0001).collect())) == brute(docs)
+
+
+def test_spans_join_where_they_overlap_or_touch():
+    spans = pa.array([[(5, 9), (0, 3), (3, 4), (6, 7)], [], [(0, 2), (4, 9), (4, 6)]],
+                     pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())])))
+    runs = list(zip(*(a.tolist() for a in joined_spans(spans))))
+    assert runs == [(0, 0, 4), (0, 5, 9), (2, 0, 2), (2, 4, 9)]

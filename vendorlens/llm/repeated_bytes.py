@@ -202,22 +202,38 @@ def _solve(length: int):
     return solve
 
 
+def joined_spans(spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Maximal runs of each row's spans, which may overlap or touch, in order:
+    the row, the first place, and the one behind the last."""
+    offsets = spans.offsets.to_numpy()
+    row = np.repeat(np.arange(len(spans)), np.diff(offsets))
+    first, last = (a.to_numpy() for a in spans.flatten().flatten())
+    if not len(row):
+        return row, first, last
+    shift = row * (last.max() + 1)  # lays the rows end to end, a place apart
+    order = np.argsort(first + shift)
+    row, first, end = row[order], first[order], np.maximum.accumulate((last + shift)[order])
+    begins = np.flatnonzero(np.append(True, (first + shift[order])[1:] > end[:-1]))
+    ends = np.append(begins[1:], len(row)) - 1
+    return row[begins], first[begins], end[ends] - shift[order][ends]
+
+
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        removed, spans, digests = [], [], []
-        for text, found in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
-            data, kept, end, gone, n = text.encode(), hashlib.sha256(), 0, 0, 0
-            for span in sorted((s["first"], s["last"]) for s in found):
-                if span[0] > end or not n:
-                    kept.update(data[end:span[0]])
-                    n += 1
-                    end = span[0]
-                gone += max(0, span[1] - end)
-                end = max(end, span[1])
+        row, first, last = joined_spans(batch.column("spans"))
+        bounds = np.searchsorted(row, np.arange(batch.num_rows + 1)).tolist()
+        removed, digests = [], []
+        for i, text in enumerate(batch.column("text").to_pylist()):
+            data, kept, end, gone = text.encode(), hashlib.sha256(), 0, 0
+            runs = slice(bounds[i], bounds[i + 1])
+            for start, stop in zip(first[runs].tolist(), last[runs].tolist()):
+                kept.update(data[end:start])
+                gone += stop - start
+                end = stop
             kept.update(data[end:])
-            removed.append(gone), spans.append(n), digests.append(kept.hexdigest())
+            removed.append(gone), digests.append(kept.hexdigest())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(digests)],
+            [batch.column("doc_id"), pa.array(removed, pa.int64()), pa.array(np.diff(bounds), pa.int64()), pa.array(digests)],
             names=["doc_id", "n_removed", "n_spans", "kept_sha256"])
 
 
