@@ -77,7 +77,8 @@ def check_packed(rows, texts, capacity):
         for p in range(0, len(ids), capacity):
             part = np.array(ids[p:p + capacity], "<u4")
             want[doc, p // capacity, p, len(part), zlib.crc32(part.tobytes())] += 1
-    assert Counter((r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in rows) == want
+    crc = lambda r: zlib.crc32(np.array(r.ids, "<u4").tobytes()) if "ids" in r else r.ids_crc32
+    assert Counter((r.doc_id, r.piece, r.start, r.length, crc(r)) for r in rows) == want
     sequences = defaultdict(list)
     for r in rows:
         sequences[r.sequence_id].append((r.offset, r.length))
@@ -97,6 +98,18 @@ def test_odd_texts(spark):
     assert pack_texts(frame.limit(0)).count() == 0
 
 
+def test_sequences_hold_the_ids(spark):
+    texts = [(i, f"text {i} of " + "many words " * (i % 40)) for i in range(90)]
+    sequences = defaultdict(list)
+    rows = pack_texts(spark.createDataFrame(texts, "doc_id long, text string"), 64).collect()
+    for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+        assert len(sequences[r.sequence_id]) == r.offset
+        sequences[r.sequence_id] += r.ids
+    for (doc, _), ids in zip(texts, plain_ids([t for _, t in texts], 0)):
+        parts = sorted((r for r in rows if r.doc_id == doc), key=lambda r: r.start)
+        assert [i for r in parts for i in sequences[r.sequence_id][r.offset:r.offset + r.length]] == ids
+
+
 def test_documents(spark, sf001):
     texts = [(r.doc_id, r.text) for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()]
     sequences, tokens = check_packed(pack_documents(spark, sf001).collect(), texts, 2048)

@@ -21,4 +21,5 @@ def test_each_stage_does_its_work(spark, sf0001, tmp_path):
         if name == "benchmark quotes":
             assert benchmark_matches(docs, spark.read.parquet(f"{sf0001}/benchmark.parquet")).where("n_hit > 0").isEmpty()
     assert docs.select("doc_id").distinct().count() == before
-    assert run(spark, sf0001).count() == docs.count()
+    packed = run(spark, sf0001)
+    assert packed.count() == docs.count() and packed.where("size(ids) != length").isEmpty()

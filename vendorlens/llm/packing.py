@@ -30,7 +30,7 @@ SEPARATOR = 0
 # Pieces ranked in one sorted run.
 RUN_ROWS = 1_000_000
 
-_PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+_PIECES = "doc_id long, piece int, start long, length long, ids array<int>"
 
 
 @dataclass
@@ -139,12 +139,12 @@ def _cut(definition: str, capacity: int, separator: int):
             number = np.arange(len(doc)) - np.repeat(np.cumsum(parts) - parts, parts)
             start = number * capacity
             length = np.minimum(capacity, sizes[doc] - start)
-            data, at = ids.tobytes(), (offsets[doc] + start) * 4
-            crc = [zlib.crc32(data[a:b]) for a, b in zip(at.tolist(), (at + 4 * length).tolist())]
+            ends = np.append(0, np.cumsum(length)).astype(np.int32)  # pieces follow each other without gaps
             yield pa.RecordBatch.from_pydict({
                 "doc_id": piece.column("doc_id").take(pa.array(doc)),
                 "piece": pa.array(number, pa.int32()), "start": pa.array(start, pa.int64()),
-                "length": pa.array(length, pa.int64()), "ids_crc32": pa.array(crc, pa.int64())})
+                "length": pa.array(length, pa.int64()),
+                "ids": pa.ListArray.from_arrays(pa.array(ends), pa.array(ids.view(np.int32)))})
 
     return cut
 
@@ -201,13 +201,25 @@ def pack_texts(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, separator: int
     """Pack whole documents (``doc_id``, ``text``) into sequences of ``capacity`` tokens.
 
     Returns one row for each piece: ``doc_id``, ``piece``, ``start`` (ids of its
-    document before it), ``length``, ``ids_crc32``, ``sequence_id`` and
-    ``offset``. A null or empty text is its separator alone. Rows that repeat
-    are packed once each, and an empty table gives no rows.
+    document before it), ``length``, ``ids``, ``sequence_id`` and ``offset``. The
+    ``ids`` of a sequence's rows, by ``offset``, are the sequence. A null or empty
+    text is its separator alone. Rows that repeat are packed once each, and an
+    empty table gives no rows.
     """
     return pack(saved(token_pieces(docs, capacity, separator, tokenizer), "pieces"), capacity)
 
 
+def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The column ``ids`` becomes the CRC-32 of its little-endian bytes."""
+    for batch in batches:
+        at = batch.schema.get_field_index("ids")
+        data = memoryview(batch.column(at).flatten().to_numpy().astype("<i4", copy=False)).cast("B")
+        ends = 4 * np.cumsum(batch.column("length").to_numpy())
+        crc = [zlib.crc32(data[a:b]) for a, b in zip([0, *ends.tolist()], ends.tolist())]
+        yield batch.set_column(at, "ids_crc32", pa.array(crc, pa.int64()))
+
+
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of 2,048 tokens."""
-    return pack_texts(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    """All documents packed into sequences of 2,048 tokens, with a checksum of each piece's ids."""
+    packed = pack_texts(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return packed.mapInArrow(_checksums, _PIECES.replace("ids array<int>", "ids_crc32 long") + ", sequence_id long, offset long")
