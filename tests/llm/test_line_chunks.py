@@ -1,36 +1,43 @@
-"""Shared line chunks: what goes, what stays, against a plain reading of the chunks."""
+"""Shared line chunks: what goes, what stays, against planted blocks and a plain reading."""
 
 from __future__ import annotations
 
 import random
 
-import pyarrow as pa
-
-from vendorlens.llm.line_chunks import _split_lines, chunk_borders, documents_without_shared_chunks, remove_shared_chunks
-from vendorlens.llm.words import word_hashes
+from vendorlens.llm.line_chunks import documents_without_shared_chunks, remove_shared_chunks
 
 
 def plain(docs):
-    """Cleaned texts by id, with the chunks' texts themselves as keys."""
+    """Cleaned texts by id: lines go if they and a neighbour stood together before."""
     seen, out = set(), {}
     for doc, text in sorted((d for d in docs if d[0] is not None), key=lambda d: d[0]):
-        lines = _split_lines(pa.array([text], pa.string()))
-        ends = chunk_borders(word_hashes(lines), lines.offsets)
-        kept, chunk, gone = [], [], 0
-        for line, end in zip((text or "").split("\n"), ends):
-            chunk.append(line)
-            if end:
-                key = "\n".join(chunk)
-                if sum(bool(x.strip(" \t\r\x0b\x0c")) for x in chunk) >= 2 and key in seen:
-                    gone += len(chunk)
-                else:
-                    kept += chunk
-                seen.add(key)
-                chunk = []
-        out[doc] = (None if text is None else "\n".join(kept), gone)
+        lines = (text or "").split("\n")
+        worded = [i for i, line in enumerate(lines) if line.strip(" \t\r\x0b\x0c")]
+        gone = set()
+        for a, b in zip(worded, worded[1:]):
+            chunk = "\n".join(lines[a:b + 1])
+            if chunk in seen:
+                gone.update(range(a, b + 1))
+            seen.add(chunk)
+        out[doc] = (None if text is None else "\n".join(x for i, x in enumerate(lines) if i not in gone), len(gone))
     return out
 
 
+def test_planted_blocks_go_whole(spark):
+    docs, want = [], {}
+    for size in (2, 3, 4, 8, 20):
+        for k in range(20):
+            block = [f"block {size} {k} line {i}" for i in range(size)]
+            block[1:1] = [""] * (k % 3)
+            for copy in range(3):
+                doc = len(docs)
+                above, below = ([f"own {doc} {side} {i}" for i in range((k + copy) % 4)] for side in "ab")
+                docs.append((doc, "\n".join(above + block + below)))
+                want[doc] = ("\n".join(above + below), len(block)) if copy else (docs[-1][1], 0)
+    rows = remove_shared_chunks(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.removed_lines) for r in rows} == want
+
+
 def test_like_plain_reading(spark):
     rng = random.Random(8)
     shared = [[f"shared {k} {i}" for i in range(12)] for k in range(3)]

@@ -1,11 +1,10 @@
 """Remove blocks of lines that many documents share.
 
-Lines are grouped into chunks whose borders depend only on the lines around
-them: a chunk ends where a rolling hash over the last lines meets a condition.
-An insertion therefore moves the borders near it and no others, and a shared
-block falls into the same chunks wherever it stands. Chunks of several lines
-that occur again, anywhere, are compared byte by byte and removed everywhere
-but at their first place.
+Each line that holds a word forms a chunk with the next such line and any blank
+lines between them. So chunks overlap, and every shared block of two or more
+worded lines is made of shared chunks, wherever it stands and whatever stands
+around it. Chunks that occur again, anywhere, are compared byte by byte, and
+their lines are removed everywhere but at the chunk's first place.
 """
 
 from __future__ import annotations
@@ -21,12 +20,7 @@ from pyspark.sql import functions as F
 from vendorlens.llm.storage import saved
 from vendorlens.llm.words import Words, mix, pieces, word_hashes
 
-# Lines that decide on a border, and the mean number of lines from one to the next.
-ROLLING_LINES = 2
-MEAN_LINES = 3
-MIN_LINES = 2
-
-_CHUNKS = "doc_id long, nth int, hash long, n_lines int, first int, last int"
+_CHUNKS = "doc_id long, hash long, first int, last int"
 
 
 def _split_lines(texts: pa.Array) -> Words:
@@ -36,38 +30,24 @@ def _split_lines(texts: pa.Array) -> Words:
                  lines.offsets.to_numpy().astype(np.int64), encoded.dictionary)
 
 
-def chunk_borders(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Whether a chunk ends behind each line: where the rolling hash says so, and at each text's end."""
-    rolling = hashes.copy()
-    place = np.arange(len(hashes)) - np.repeat(offsets[:-1], np.diff(offsets))
-    for back in range(1, ROLLING_LINES):
-        lines = np.flatnonzero(place >= back)  # not across texts
-        rolling[lines] += hashes[lines - back] * np.uint64(2 * back + 1)
-    ends = mix(rolling) % np.uint64(MEAN_LINES) == 0
-    ends[offsets[1:][np.diff(offsets) > 0] - 1] = True
-    return ends
-
-
 def _chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches):
         lines = _split_lines(piece.column("text"))
-        hashes = word_hashes(lines)
-        last = np.flatnonzero(chunk_borders(hashes, lines.offsets)) + 1
-        first = np.concatenate([[0], last[:-1]]).astype(np.int64)[:len(last)]
-        blank = pc.equal(pc.ascii_trim_whitespace(lines.distinct), "").to_numpy(zero_copy_only=False).astype(bool)
-        worded = np.concatenate([[0], np.cumsum(~blank[lines.codes])]) if len(lines.codes) else np.zeros(1, np.int64)
-        place = np.arange(len(hashes)) - np.repeat(first, last - first)
-        ordered = mix(hashes + mix(place + 1))
-        total = np.add.reduceat(ordered, first) if len(first) else ordered
-        text = lines.text_of[first]
-        real = worded[last] - worded[first] >= MIN_LINES
-        nth = np.arange(len(first))
+        hashes, text_of = word_hashes(lines), lines.text_of
+        blank = pc.equal(pc.ascii_trim_whitespace(lines.distinct), "").to_numpy(zero_copy_only=False).astype(bool)[lines.codes]
+        worded = np.flatnonzero(~blank)
+        # Blank lines count by their distance from the worded line before them.
+        before = np.maximum.accumulate(np.where(blank, 0, np.arange(len(hashes))))
+        gaps = np.cumsum(np.where(blank, mix(hashes + mix(np.arange(len(hashes)) - before + 1)), np.uint64(0)), dtype=np.uint64)
+        first, last = worded[:-1], worded[1:]
+        inside = text_of[first] == text_of[last]
+        first, last = first[inside], last[inside]
+        total = mix(mix(hashes[first]) + hashes[last] + mix(gaps[last] - gaps[first]))
+        text = text_of[first]
         yield pa.RecordBatch.from_arrays([
-            piece.column("doc_id").take(pa.array(text[real])), pa.array(nth[real], pa.int32()),
-            pa.array(total.view(np.int64)[real]),
-            pa.array((last - first)[real], pa.int32()), pa.array((first - lines.offsets[text])[real], pa.int32()),
-            pa.array((last - lines.offsets[text])[real], pa.int32())],
-            names=["doc_id", "nth", "hash", "n_lines", "first", "last"])
+            piece.column("doc_id").take(pa.array(text)), pa.array(total.view(np.int64)),
+            pa.array((first - lines.offsets[text]).astype(np.int32)), pa.array((last + 1 - lines.offsets[text]).astype(np.int32))],
+            names=["doc_id", "hash", "first", "last"])
 
 
 def _shared_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,10 +85,11 @@ def remove_shared_chunks(docs: DataFrame, removed: str = "removed_lines") -> Dat
     """``docs`` with the repeated chunks taken out of ``text``, and the number of
     lines taken from each in the new column ``removed``.
 
-    The first place of a chunk is in the smallest ``doc_id``; it stays. A null
-    text stays null, an empty one empty, and a text may become empty. Rows
-    without ``doc_id`` stay as they are. Chunks with fewer than two lines that
-    hold a word always stay, as do chunks whose hashes agree but not their
+    The first place of a chunk is in the smallest ``doc_id``; it stays, but for
+    lines that also belong to a chunk with an earlier place. A null text stays
+    null, an empty one empty, and a text may become empty. Rows without
+    ``doc_id`` stay as they are. Single lines between others always stay, as do
+    blank lines at a block's ends and chunks whose hashes agree but not their
     bytes. Other columns are kept, whatever their names.
     """
     named = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
