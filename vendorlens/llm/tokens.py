@@ -9,16 +9,16 @@ by text.
 
 from __future__ import annotations
 
-import functools
 import os
 import re
 
 import numpy as np
 import pyarrow as pa
+import tokenizers
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from vendorlens.llm.words import split_words
+from vendorlens.llm.words import Words, split_words
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Letter runs remembered by a worker before it starts afresh.
@@ -69,14 +69,17 @@ class Encoder:
     def __call__(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each followed by the id ``end``, and their
         offsets. A null text has the end id alone."""
-        words = split_words(texts)
+        return self.words(split_words(texts), end)
+
+    def words(self, words: Words, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """As for texts, from their words between white space."""
         encoded = self._chunks(words.distinct.to_numpy(zero_copy_only=False).tolist())
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
         flat = np.frombuffer(b"".join(encoded), np.uint32)
         starts = np.cumsum(sizes) - sizes
         each = sizes[words.codes]
         before = np.concatenate([[0], np.cumsum(each)])
-        n = len(texts)
+        n = len(words.offsets) - 1
         offsets = before[words.offsets] + np.arange(n + 1)
         source = np.repeat(starts[words.codes] - before[:-1], each) + np.arange(before[-1])
         ids = np.full(offsets[-1], end, np.uint32)
@@ -86,8 +89,15 @@ class Encoder:
         return ids, offsets
 
 
-@functools.lru_cache(maxsize=2)
 def encoder(definition: str) -> Encoder:
-    """The worker's encoder for a definition, kept between tasks."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Encoder(definition)
+    """The worker's encoder for a definition, kept between tasks.
+
+    Tasks get this function by value, with fresh globals, so what it keeps hangs
+    on a module that stays loaded.
+    """
+    kept = vars(tokenizers).setdefault("encoders_in_use", {})
+    if definition not in kept:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        kept.clear()
+        kept[definition] = Encoder(definition)
+    return kept[definition]
