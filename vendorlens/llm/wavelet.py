@@ -24,7 +24,7 @@ from vendorlens.session import scratch_path
 
 END = 1
 # Tokens of a shard; only a single longer document exceeds it.
-SHARD_TOKENS = 1 << 22
+SHARD_TOKENS = 1 << 21
 # Bytes of a bit-plane between two counts.
 BLOCK = 64
 
@@ -32,6 +32,11 @@ _SHARD = ("part int, shard int, doc_ids array<long>, ends array<long>, n_tokens
           " planes binary, counts binary, zeros array<long>")
 
 
+def id_type(levels: int) -> type:
+    """The narrower type that holds ids of so many bits."""
+    return np.uint16 if levels <= 16 else np.uint32
+
+
 class WaveletMatrix:
     """Bit-planes of a sequence of ids, highest bit first. After each plane the
     ids with a 0 there come before those with a 1, otherwise in order."""
@@ -42,10 +47,11 @@ class WaveletMatrix:
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
         n, levels = len(ids), max(1, int(ids.max(initial=0)).bit_length())
+        ids = ids.astype(id_type(levels))
         width = -(-n // (8 * BLOCK)) * BLOCK
         planes, zeros = np.zeros((levels, width), np.uint8), np.zeros(levels, np.int64)
         for level in range(levels):
-            ones = (ids >> np.uint32(levels - 1 - level)) & np.uint32(1) == 1
+            ones = (ids & ids.dtype.type(1 << (levels - 1 - level))).astype(bool)
             packed = np.packbits(ones)
             planes[level, :len(packed)] = packed
             low = ids[~ones]
@@ -116,12 +122,12 @@ class WaveletMatrix:
 
     def tokens(self) -> np.ndarray:
         """All ids in order, rebuilt from the last plane up."""
-        ids = np.zeros(self.n, np.uint32)
+        ids = np.zeros(self.n, id_type(len(self.planes)))
         for level in reversed(range(len(self.planes))):
             ones = np.unpackbits(self.planes[level], count=self.n).view(bool)
             above = np.empty_like(ids)
             above[~ones] = ids[:self.zeros[level]]
-            above[ones] = ids[self.zeros[level]:] | np.uint32(1 << (len(self.planes) - 1 - level))
+            above[ones] = ids[self.zeros[level]:] | ids.dtype.type(1 << (len(self.planes) - 1 - level))
             ids = above
         return ids
 
@@ -144,7 +150,7 @@ def _encode(definition: str, end: int, shard_tokens: int):
                      pa.binary(), pa.binary(), pa.list_(pa.int64())]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row.values(), types)], names=list(row))
 
-        for piece in pieces(batches):
+        for piece in pieces(batches, max_bytes=4 << 20):
             ids, offsets = encoder(definition)(piece.column("text"), end)
             # Whole documents fill the shard up to its size.
             first = 0
