@@ -15,8 +15,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Text bytes handled at once; a single longer text is still taken whole.
-PIECE_BYTES = 8 << 20
+# Text bytes handled at once; a single longer text is still taken whole. The arrays
+# made of a piece take up to 64 times its size.
+PIECE_BYTES = 1 << 20
 
 
 def _alphanumeric_table() -> np.ndarray:
