@@ -1,18 +1,17 @@
 """Per-group standardisation and two-component PCA, fitted from moments.
 
-Fitting a group needs only its weight, the sums of its vectors, the sums of
-their outer products and the per-dimension minimum and maximum. These are
-additive, so a group of any size is fitted without ever sending it to one
-task:
+Fitting a group needs only its weight, its mean vector, the scatter around that
+mean (the sum of outer products of centred vectors) and the per-dimension minimum
+and maximum. Two such summaries merge into one, so a group of any size is fitted
+without ever sending it to one task. Centring before squaring keeps the spread
+exact however far the values lie from zero:
 
 1. identical (group, vector) rows collapse into one weighted row (map-side
    combine, so a hot group of copies shrinks before the shuffle);
-2. each group is split into ``ceil(rows / split_rows)`` hash splits; rows
-   are repartitioned by (group, split) and each partition's splits are
-   summed with NumPy in one ``mapInPandas`` pass (a split is bounded by
-   ``split_rows`` rows);
-3. groups with several splits merge their partial moments with an ordinary
-   distributed ``sum`` over exploded entries;
+2. each group is split into ``ceil(rows / split_rows)`` hash splits, and rows are
+   dealt and sorted by (group, split), so that a task sums up one split after
+   another and holds a single d x d matrix at a time;
+3. the summaries of a group's splits merge, ``MERGE_AT_ONCE`` in each round;
 4. one small eigen-decomposition per group (d x d) gives the model: mean,
    population std, and the two leading axes of the standardised vectors.
 
@@ -22,6 +21,9 @@ so scoring runs in the JVM and identical vectors get bit-identical errors.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -36,6 +38,10 @@ from vendorlens.session import materialize
 ZERO_ERROR = 1e-12
 # Rows per hash split of one group when computing partial moments.
 SPLIT_ROWS = 200_000
+# Splits of one group whose moments merge in one round.
+MERGE_AT_ONCE = 64
+# Numbers in the matrices that a task holds back before it hands them on.
+HELD_NUMBERS = 1 << 20
 
 MODEL_FIELDS = ["n", "d", "mean", "std", "axis1", "axis2", "eig1", "eig2"]
 
@@ -52,57 +58,92 @@ def finite_vector(vec: Column | str, dims: Column | str | None = None) -> Column
     return F.coalesce(ok, F.lit(False))
 
 
-def _partial_schema(key_type: T.DataType) -> T.StructType:
-    return T.StructType([
-        T.StructField("_key", key_type),
-        T.StructField("_split", T.IntegerType()),
-        T.StructField("n", T.DoubleType()),
-        T.StructField("d", T.IntegerType()),
-        T.StructField("s1", T.ArrayType(T.DoubleType())),
-        T.StructField("s2", T.ArrayType(T.DoubleType())),
-        T.StructField("mn", T.ArrayType(T.DoubleType())),
-        T.StructField("mx", T.ArrayType(T.DoubleType())),
-    ])
+@dataclass
+class Moments:
+    """Weight, mean and centred scatter of some vectors, and their range."""
 
+    n: float
+    mean: np.ndarray
+    scatter: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
 
-def _partition_moments(batches):
-    """Partial moments of every (group, split) in a partition.
+    @classmethod
+    def of(cls, x: np.ndarray, w: np.ndarray) -> Moments:
+        # Measured from the first vector, so that large values lose no digits in the sum.
+        mean = x[0] + w @ (x - x[0]) / w.sum()
+        centred = x - mean
+        return cls(float(w.sum()), mean, (centred * w[:, None]).T @ centred, x.min(axis=0), x.max(axis=0))
+
+    def merge(self, other: Moments) -> Moments:
+        n, apart = self.n + other.n, other.mean - self.mean
+        return Moments(n, self.mean + apart * (other.n / n),
+                       self.scatter + other.scatter + np.outer(apart, apart) * (self.n * other.n / n),
+                       np.minimum(self.low, other.low), np.maximum(self.high, other.high))
+
+    @property
+    def std(self) -> np.ndarray:
+        """Population std, exactly 0 for a dimension with one value."""
+        return np.where(self.low == self.high, 0.0, np.sqrt(np.diag(self.scatter) / self.n))
+
+    def correlation(self) -> np.ndarray:
+        std = self.std
+        inverse = np.where(std > 0, 1.0 / np.where(std > 0, std, 1.0), 0.0)
+        corr = self.scatter / self.n * np.outer(inverse, inverse)
+        return (corr + corr.T) / 2.0
+
+
+MOMENT_COLUMNS = ["_key", "_split", "n", "mean", "scatter", "low", "high"]
+
+
+def _moment_schema(key_type: T.DataType) -> T.StructType:
+    arrays = [T.StructField(c, T.ArrayType(T.DoubleType())) for c in ("mean", "scatter", "low", "high")]
+    return T.StructType([T.StructField("_key", key_type), T.StructField("_split", T.IntegerType()),
+                         T.StructField("n", T.DoubleType()), *arrays])
+
+
+def _read_moments(pdf: pd.DataFrame) -> Iterator[tuple[object, int, Moments]]:
+    for key, split, n, mean, scatter, low, high in zip(*(pdf[c] for c in MOMENT_COLUMNS)):
+        mean, scatter, low, high = (np.asarray(v, dtype=np.float64) for v in (mean, scatter, low, high))
+        yield key, split, Moments(float(n), mean, scatter.reshape(len(mean), -1), low, high)
 
-    Rows arrive hash-partitioned by (group, split), so each split is whole
-    within one partition; its rows may span several Arrow batches, whose
-    sums are added up before one row per split is emitted.
-    """
-    acc: dict = {}
-    for pdf in batches:
-        for (key, split), part in pdf.groupby(["_key", "_split"], sort=False):
-            x = np.vstack(part["_vec"].to_numpy()).astype(np.float64)
-            w = part["_w"].to_numpy(dtype=np.float64)
-            cur = acc.get((key, split))
-            n, s1, s2 = float(w.sum()), w @ x, (x * w[:, None]).T @ x
-            mn, mx = x.min(axis=0), x.max(axis=0)
-            if cur is None:
-                acc[(key, split)] = [n, s1, s2, mn, mx]
-            else:
-                if cur[1].shape != s1.shape:
-                    raise ValueError(f"vectors of different lengths in group {key}")
-                cur[0] += n
-                cur[1] = cur[1] + s1
-                cur[2] = cur[2] + s2
-                cur[3] = np.minimum(cur[3], mn)
-                cur[4] = np.maximum(cur[4], mx)
-    if not acc:
-        return
-    keys = list(acc)
-    yield pd.DataFrame({
-        "_key": [k for k, _ in keys],
-        "_split": [int(sp) for _, sp in keys],
-        "n": [acc[k][0] for k in keys],
-        "d": [int(acc[k][1].shape[0]) for k in keys],
-        "s1": [acc[k][1].tolist() for k in keys],
-        "s2": [acc[k][2].ravel().tolist() for k in keys],
-        "mn": [acc[k][3].tolist() for k in keys],
-        "mx": [acc[k][4].tolist() for k in keys],
-    })
+
+def _merge_runs(found: Iterator[tuple[object, int, Moments]]) -> Iterator[pd.DataFrame]:
+    """One row for each run of equal (group, split), which arrive one after another."""
+    rows, held, last, total = [], 0, None, None
+
+    def close() -> None:
+        rows.append((*last, total.n, total.mean, total.scatter.ravel(), total.low, total.high))
+
+    for key, split, moments in found:
+        if (key, split) == last:
+            total = total.merge(moments)
+            continue
+        if last is not None:
+            close()
+            held += total.scatter.size
+        if held > HELD_NUMBERS:
+            yield pd.DataFrame(rows, columns=MOMENT_COLUMNS)
+            rows.clear()
+            held = 0
+        last, total = (key, split), moments
+    if last is not None:
+        close()
+        yield pd.DataFrame(rows, columns=MOMENT_COLUMNS)
+
+
+def _sum_vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Moments of each (group, split); a split may span several batches."""
+    def parts():
+        for pdf in batches:
+            for (key, split), part in pdf.groupby(["_key", "_split"], sort=False):
+                yield key, split, Moments.of(np.vstack(part["_vec"].to_numpy()).astype(np.float64), part["_w"].to_numpy(np.float64))
+
+    return _merge_runs(parts())
+
+
+def _sum_moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    return _merge_runs(row for pdf in batches for row in _read_moments(pdf))
 
 
 def _orient(v: np.ndarray) -> np.ndarray:
@@ -111,41 +152,18 @@ def _orient(v: np.ndarray) -> np.ndarray:
     return -v if v[i] < 0 else v
 
 
-def _solve_models(batches):
-    """Turn merged moments into models: mean, std, two leading axes."""
+def _solve_models(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Turn a group's moments into its model: mean, std, two leading axes."""
     for pdf in batches:
-        out = {k: [] for k in ["_key", *MODEL_FIELDS]}
-        cols = [pdf[c].tolist() for c in ("_key", "n", "d", "s1", "s2", "mn", "mx")]
-        for key, n, d, s1, s2, mn, mx in zip(*cols):
-            n = float(n)
-            d = int(d)
-            s1 = np.asarray(s1, dtype=np.float64)
-            s2 = np.asarray(s2, dtype=np.float64).reshape(d, d)
-            mn = np.asarray(mn, dtype=np.float64)
-            mx = np.asarray(mx, dtype=np.float64)
-            mean = s1 / n
-            cov = s2 / n - np.outer(mean, mean)
-            var = np.clip(np.diag(cov).copy(), 0.0, None)
-            constant = mn == mx
-            std = np.where(constant, 0.0, np.sqrt(var))
-            out["_key"].append(key)
-            out["n"].append(n)
-            out["d"].append(d)
-            out["mean"].append(mean.tolist())
-            out["std"].append(std.tolist())
-            if n <= 1 or d <= 1:
-                for f in ("axis1", "axis2", "eig1", "eig2"):
-                    out[f].append(None)
-                continue
-            inv = np.where(std > 0, 1.0 / np.where(std > 0, std, 1.0), 0.0)
-            corr = cov * np.outer(inv, inv)
-            corr = (corr + corr.T) / 2.0
-            vals, vecs = np.linalg.eigh(corr)
-            out["axis1"].append(_orient(vecs[:, -1]).tolist())
-            out["axis2"].append(_orient(vecs[:, -2]).tolist())
-            out["eig1"].append(float(vals[-1]))
-            out["eig2"].append(float(vals[-2]))
-        yield pd.DataFrame(out)
+        rows = []
+        for key, _, m in _read_moments(pdf):
+            d = len(m.mean)
+            axes = [None] * 4
+            if m.n > 1 and d > 1:
+                values, vectors = np.linalg.eigh(m.correlation())
+                axes = [_orient(vectors[:, -1]), _orient(vectors[:, -2]), float(values[-1]), float(values[-2])]
+            rows.append((key, m.n, d, m.mean, m.std, *axes))
+        yield pd.DataFrame(rows, columns=["_key", *MODEL_FIELDS])
 
 
 def _model_schema(key_type: T.DataType) -> T.StructType:
@@ -186,8 +204,7 @@ def fit_collapsed(rows: DataFrame, key: str, split_rows: int = SPLIT_ROWS) -> Da
 
 
 def _merged(rows: DataFrame, key: str, split_rows: int) -> DataFrame:
-    """Moments per group: partial moments of bounded hash splits, merged by
-    distributed sums for groups with several splits."""
+    """Moments per group, from those of its hash splits of bounded size."""
     key_type = rows.schema[key].dataType
     rows = rows.withColumnRenamed(key, "_key")
     sizes = (rows.groupBy("_key")
@@ -203,35 +220,17 @@ def _merged(rows: DataFrame, key: str, split_rows: int) -> DataFrame:
 
     salted = (join_small(rows, sizes, "_key")
               .withColumn("_split", F.pmod(F.xxhash64("_vec"), F.col("_splits")).cast("int")))
-    partials = (salted.select("_key", "_split", "_vec", "_w")
-                .repartition("_key", "_split")
-                .mapInPandas(_partition_moments, _partial_schema(key_type)))
-    if sizes.where(F.col("_splits") > 1).isEmpty():
-        # Every group fits one split: its partial moments are its moments.
-        return partials.select("_key", "n", "d", "s1", "s2", "mn", "mx")
-    # Both branches below read the partials; compute them once.
-    partials = materialize(join_small(partials, sizes.select("_key", "_splits"), "_key"))
-
-    single = partials.where(F.col("_splits") == 1).select("_key", "n", "d", "s1", "s2", "mn", "mx")
-    multi = partials.where(F.col("_splits") > 1)
-    entries = (multi
-               .select("_key", "d", "s1", "mn", "mx", F.posexplode("s2").alias("_i", "_v"))
-               .select("_key", "d", "_i", "_v",
-                       F.when(F.col("_i") < F.col("d"), F.element_at("s1", F.col("_i") + 1)).alias("_s1"),
-                       F.when(F.col("_i") < F.col("d"), F.element_at("mn", F.col("_i") + 1)).alias("_mn"),
-                       F.when(F.col("_i") < F.col("d"), F.element_at("mx", F.col("_i") + 1)).alias("_mx"))
-               .groupBy("_key", "d", "_i")
-               .agg(F.sum("_v").alias("_v"), F.sum("_s1").alias("_s1"),
-                    F.min("_mn").alias("_mn"), F.max("_mx").alias("_mx")))
-    ordered = F.array_sort(F.collect_list(F.struct("_i", "_v", "_s1", "_mn", "_mx")))
-    merged_multi = (entries.groupBy("_key", "d").agg(ordered.alias("_e"))
-                    .select("_key", "d",
-                            F.transform("_e", lambda e: e["_v"]).alias("s2"),
-                            F.slice(F.transform("_e", lambda e: e["_s1"]), 1, F.col("d")).alias("s1"),
-                            F.slice(F.transform("_e", lambda e: e["_mn"]), 1, F.col("d")).alias("mn"),
-                            F.slice(F.transform("_e", lambda e: e["_mx"]), 1, F.col("d")).alias("mx")))
-    weights = multi.groupBy("_key").agg(F.sum("n").alias("n"))
-    return single.unionByName(merged_multi.join(weights, "_key"))
+    schema = _moment_schema(key_type)
+
+    def summed(df: DataFrame, add) -> DataFrame:
+        return df.repartition("_key", "_split").sortWithinPartitions("_key", "_split").mapInPandas(add, schema)
+
+    moments = summed(salted.select("_key", "_split", "_vec", "_w"), _sum_vectors)
+    splits = sizes.agg(F.max("_splits")).first()[0] or 1
+    while splits > 1:
+        moments = summed(moments.withColumn("_split", F.floor(F.col("_split") / MERGE_AT_ONCE).cast("int")), _sum_moments)
+        splits = -(-splits // MERGE_AT_ONCE)
+    return moments
 
 
 def _power_schema(key_type: T.DataType) -> T.StructType:
@@ -287,28 +286,15 @@ def power_axes(c: np.ndarray, components: int = 2, tol: float = 1e-10, max_round
     return out
 
 
-def _solve_power(batches):
+def _solve_power(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        rows = []
-        cols = [pdf[c].tolist() for c in ("_key", "n", "d", "s1", "s2", "mn", "mx")]
-        for key, n, d, s1, s2, mn, mx in zip(*cols):
-            n, d = float(n), int(d)
-            if n <= 1 or d <= 1:
-                continue
-            mean = np.asarray(s1, dtype=np.float64) / n
-            cov = np.asarray(s2, dtype=np.float64).reshape(d, d) / n - np.outer(mean, mean)
-            std = np.sqrt(np.clip(np.diag(cov).copy(), 0.0, None))
-            std = np.where(np.asarray(mn) == np.asarray(mx), 0.0, std)
-            inv = np.where(std > 0, 1.0 / np.where(std > 0, std, 1.0), 0.0)
-            corr = cov * np.outer(inv, inv)
-            corr = (corr + corr.T) / 2.0
-            for comp, lam, v, rounds, conv in power_axes(corr):
-                rows.append((key, comp, lam, v.tolist(), rounds, conv))
+        rows = [(key, comp, lam, v.tolist(), rounds, conv) for key, _, m in _read_moments(pdf) if m.n > 1 and len(m.mean) > 1
+                for comp, lam, v, rounds, conv in power_axes(m.correlation())]
         yield pd.DataFrame(rows, columns=["_key", "component", "eigenvalue", "axis", "rounds", "converged"])
 
 
 def merged_moments(rows: DataFrame, key: str, split_rows: int = SPLIT_ROWS) -> DataFrame:
-    """Per-group (n, d, s1, s2, mn, mx) of :func:`collapse_vectors` output."""
+    """Per-group moments (``n``, ``mean``, ``scatter``, ``low``, ``high``) of :func:`collapse_vectors` output."""
     return _merged(rows, key, split_rows)
 
 
@@ -322,20 +308,6 @@ def power_iteration_axes(df: DataFrame, key: str, vector: str, split_rows: int =
     return merged.mapInPandas(_solve_power, _power_schema(key_type)).withColumnRenamed("_key", key)
 
 
-def fit_group_models(df: DataFrame, key: str, vector: str, weight: str | None = None,
-                     split_rows: int = SPLIT_ROWS) -> DataFrame:
-    """Fit one model per group over usable rows of ``df``.
-
-    ``df`` must hold only usable vectors (see :func:`finite_vector`); NULL
-    keys are ignored. ``weight`` counts repeated rows. A group whose vectors
-    differ in length raises an error when the plan runs.
-
-    Returns ``(key, n, d, mean, std, axis1, axis2, eig1, eig2)``; groups with
-    one row or one dimension have NULL axes and are left unscored.
-    """
-    return fit_collapsed(collapse_vectors(df, key, vector, weight), key, split_rows)
-
-
 def standardized(vec: Column, mean: Column, std: Column) -> Column:
     """z = (x - mean) / std per dimension, 0 where std is 0."""
     centred = F.zip_with(vec, mean, lambda x, m: x - m)

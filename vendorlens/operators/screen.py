@@ -8,12 +8,12 @@ when its error is strictly above the group's interpolated ``q`` percentile.
 Rows without a usable vector, and groups with one usable row or one
 dimension, get NULL scores and are never flagged.
 
-Everything runs on distinct (group, vector) rows weighted by their number of
-copies, which equals the expanded result: the fit, the scoring and the
-threshold. Repeat purchases share a vector, so this is much smaller than the
-rows. The scores are then joined back to every row on (group, vector); the
-join is hashed on both, so a group holding a large share of the rows is
-spread over many partitions.
+Everything runs on distinct rows weighted by their number of copies, which equals
+the expanded result: the fit, the scoring and the threshold. Repeat purchases
+share a text and so a vector, so this is much smaller than the rows. Callers that
+know what makes rows equal (a vendor and a text) score those with
+:func:`screen_distinct` and join the scores back on it; :func:`screen_groups`
+takes any rows and finds equal vectors itself.
 """
 
 from __future__ import annotations
@@ -36,9 +36,14 @@ def fit_and_score(df: DataFrame, key: str, vector: str, q: float = 0.99, weight:
     scores and flag. Groups with more than ``split_rows`` distinct vectors
     are fitted from several hash splits."""
     usable = df.where(F.col(key).isNotNull() & finite_vector(vector))
-    collapsed = collapse_vectors(usable, key, vector, weight)
-    models = fit_collapsed(collapsed, key, split_rows)
-    distinct_scores = materialize(score_with_models(collapsed, models, key, "_vec"))
+    return screen_distinct(collapse_vectors(usable, key, vector, weight), key, q, split_rows)
+
+
+def screen_distinct(rows: DataFrame, key: str, q: float = 0.99, split_rows: int = SPLIT_ROWS):
+    """As :func:`fit_and_score` for saved rows with a usable vector ``_vec`` that
+    each stand for ``_w`` copies. Their other columns are kept."""
+    models = fit_collapsed(rows, key, split_rows)
+    distinct_scores = materialize(score_with_models(rows, models, key, "_vec"))
     thresholds = exact_group_percentile(distinct_scores, key, "reconstruction_error", q=q, weight="_w")
     thresholds = materialize(thresholds.withColumnRenamed("n", "n_scored"))
     fitted = models.join(thresholds, key, "left")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendorlens.functions.text import TEXT, embedding_text
-from vendorlens.operators.embedders import HashingEmbedder, distinct_texts, embed_distinct, embed_texts
+from vendorlens.operators.embedders import HashingEmbedder, distinct_texts, embed_texts
 from vendorlens.session import materialize, scratch_database
 from vendorlens.sources.files import read_table
 from vendorlens.sources.tables import add_column, create_if_absent, overwrite_table, swap_in
@@ -125,12 +125,9 @@ def overwrite_scored_table(spark: SparkSession, data_dir: str, table: str | None
     return overwrite_table(scored_purchases(spark, data_dir, save=False), target)
 
 
-def embedded_rows(spark: SparkSession, data_dir: str, embedder=None) -> DataFrame:
-    """Purchase lines with text and vector, each distinct text embedded
-    once, without catalog steps."""
-    rows = embedding_text_rows(spark, data_dir)
-    return embed_distinct(rows, TEXT, embedder or HashingEmbedder(), VECTOR)
-
+def text_embeddings(lines: DataFrame, embedder=None) -> DataFrame:
+    """The saved vector of each distinct text of ``lines``, each embedded once."""
+    return materialize(embed_texts(distinct_texts(lines, TEXT), TEXT, embedder or HashingEmbedder(), VECTOR))
 
 
 # Reference SQL (DuckDB dialect) for the embedding text and the hashing

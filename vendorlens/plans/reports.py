@@ -5,11 +5,14 @@ counts with ``count_if``, distinct vendors with ``count_distinct``, product
 sets with ``collect_set`` (bounded by a vendor's distinct descriptions, never
 by its line count) and ranks with window functions over small per-vendor
 aggregates.
+
+A report screens the purchases first, unless it is given the ``scored`` rows,
+such as a saved scored table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vendorlens.functions.text import DESCRIPTION, TEXT, VENDOR, joined_length
@@ -19,17 +22,23 @@ from vendorlens.plans.screen import scored_purchases
 from vendorlens.sources.files import read_table
 
 
+def _lines(scored: DataFrame | None, spark: SparkSession, data_dir: str, only: Column | None = None, **how) -> DataFrame:
+    """The scored lines given, or else those of the purchases in ``data_dir``."""
+    if scored is None:
+        return scored_purchases(spark, data_dir, only=only, **how)
+    return scored if only is None else scored.where(only)
+
 
-def anomalous_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomalous_rows(spark: SparkSession, data_dir: str, scored: DataFrame | None = None) -> DataFrame:
     """Every flagged purchase line, repeats included."""
-    s = scored_purchases(spark, data_dir, columns=["line_id"], with_vectors=False)
+    s = _lines(scored, spark, data_dir, columns=["line_id"], with_vectors=False, save=False)
     return (s.where(F.col("is_anomaly"))
             .select("line_id", VENDOR, DESCRIPTION, TEXT, "reconstruction_error", "pca1", "pca2"))
 
 
-def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_summary(spark: SparkSession, data_dir: str, scored: DataFrame | None = None) -> DataFrame:
     """Scored, flagged and vendor counts in one row."""
-    s = scored_purchases(spark, data_dir, columns=[], with_vectors=False)
+    s = _lines(scored, spark, data_dir, columns=[], with_vectors=False, save=False)
     return s.agg(F.count(F.lit(1)).alias("n_rows"),
                  F.count(F.col("reconstruction_error")).alias("n_scored"),
                  F.count_if(F.col("is_anomaly")).alias("n_flagged"),
@@ -37,17 +46,17 @@ def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count_distinct(F.when(F.col("is_anomaly"), F.col(VENDOR))).alias("n_vendors_flagged"))
 
 
-def flagged_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
+def flagged_vendors(spark: SparkSession, data_dir: str, scored: DataFrame | None = None) -> DataFrame:
     """Vendors with a flagged line, their flagged count and largest error."""
-    s = scored_purchases(spark, data_dir, columns=[], with_vectors=False)
+    s = _lines(scored, spark, data_dir, columns=[], with_vectors=False, save=False)
     return (s.where(F.col("is_anomaly")).groupBy(VENDOR)
             .agg(F.count(F.lit(1)).alias("n_flagged"), F.max(F.col("reconstruction_error")).alias("max_error")))
 
 
-def vendor_anomaly_rates(spark: SparkSession, data_dir: str, q: float = 0.99) -> DataFrame:
+def vendor_anomaly_rates(spark: SparkSession, data_dir: str, q: float = 0.99, scored: DataFrame | None = None) -> DataFrame:
     """Per vendor: lines, scored lines, flagged lines, share, largest error
     and the threshold."""
-    s = scored_purchases(spark, data_dir, columns=[], with_vectors=False)
+    s = _lines(scored, spark, data_dir, columns=[], with_vectors=False)
     counts = s.groupBy(VENDOR).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count(F.col("reconstruction_error")).alias("n_scored"),
         F.count_if(F.col("is_anomaly")).alias("n_flagged"), F.max(F.col("reconstruction_error")).alias("max_error"))
@@ -58,10 +67,10 @@ def vendor_anomaly_rates(spark: SparkSession, data_dir: str, q: float = 0.99) ->
                     "max_error", "threshold"))
 
 
-def tied_top_vendors(spark: SparkSession, data_dir: str, rel_tol: float = 1e-9) -> DataFrame:
+def tied_top_vendors(spark: SparkSession, data_dir: str, rel_tol: float = 1e-9, scored: DataFrame | None = None) -> DataFrame:
     """Scored vendors left without a flag because their top errors tie
     beyond the flag quota."""
-    s = scored_purchases(spark, data_dir, columns=[], with_vectors=False)
+    s = _lines(scored, spark, data_dir, columns=[], with_vectors=False)
     err = F.col("reconstruction_error")
     per = s.groupBy(VENDOR).agg(F.count(err).alias("n_scored"), F.max(err).alias("top_error"),
                                 F.count_if(F.col("is_anomaly")).alias("_flagged"))
@@ -74,10 +83,10 @@ def tied_top_vendors(spark: SparkSession, data_dir: str, rel_tol: float = 1e-9)
                     F.ceil(F.lit(0.01) * (F.col("n_scored") - 1)).cast("long").alias("quota")))
 
 
-def product_flag_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_flag_frequency(spark: SparkSession, data_dir: str, scored: DataFrame | None = None) -> DataFrame:
     """Per product group: lines, flagged lines, buying vendors and vendors
     with the group flagged."""
-    s = scored_purchases(spark, data_dir, columns=["psg_code"], with_vectors=False)
+    s = _lines(scored, spark, data_dir, columns=["psg_code"], with_vectors=False, save=False)
     groups = read_table(spark, data_dir, "product_groups").select("psg_code", "psg_name", "category")
     per = s.groupBy("psg_code").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("is_anomaly")).alias("n_flagged"),
@@ -87,9 +96,9 @@ def product_flag_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("psg_code", "psg_name", "category", "n_rows", "n_flagged", "n_vendors", "n_vendors_flagged"))
 
 
-def flagged_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def flagged_spend(spark: SparkSession, data_dir: str, scored: DataFrame | None = None) -> DataFrame:
     """Value of flagged lines per vendor and currency beside the total."""
-    s = scored_purchases(spark, data_dir, columns=["quantity", "unit_price", "currency"], with_vectors=False)
+    s = _lines(scored, spark, data_dir, columns=["quantity", "unit_price", "currency"], with_vectors=False, save=False)
     s = s.withColumn("_value", F.col("quantity") * F.col("unit_price"))
     per = s.groupBy(VENDOR, "currency").agg(
         F.count_if(F.col("is_anomaly")).alias("n_flagged"),
@@ -98,9 +107,9 @@ def flagged_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return per.where(F.col("n_flagged") > 0)
 
 
-def monthly_anomaly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_anomaly_trend(spark: SparkSession, data_dir: str, scored: DataFrame | None = None) -> DataFrame:
     """Scored and flagged lines and flagged vendors per order month."""
-    s = scored_purchases(spark, data_dir, columns=["order_date"], with_vectors=False)
+    s = _lines(scored, spark, data_dir, columns=["order_date"], with_vectors=False, save=False)
     s = s.withColumn("month", F.trunc("order_date", "month"))
     return s.groupBy("month").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count(F.col("reconstruction_error")).alias("n_scored"),
@@ -108,39 +117,38 @@ def monthly_anomaly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct(F.when(F.col("is_anomaly"), F.col(VENDOR))).alias("n_vendors_flagged"))
 
 
-def vendor_drilldown(spark: SparkSession, data_dir: str, vendor: str = "Supplier 1000001") -> DataFrame:
+def vendor_drilldown(spark: SparkSession, data_dir: str, vendor: str = "Supplier 1000001", scored: DataFrame | None = None) -> DataFrame:
     """One vendor's distinct products with their flag, for a reviewer."""
-    s = scored_purchases(spark, data_dir, columns=[], with_vectors=False)
-    return (s.where(F.col(VENDOR) == F.lit(vendor))
-            .groupBy(VENDOR, DESCRIPTION, "is_anomaly").agg(F.count(F.lit(1)).alias("n_rows")))
+    s = _lines(scored, spark, data_dir, columns=[], with_vectors=False, save=False, only=F.col(VENDOR) == vendor)
+    return (s.groupBy(VENDOR, DESCRIPTION, "is_anomaly").agg(F.count(F.lit(1)).alias("n_rows")))
 
 
-def vendor_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def vendor_outlier_report(spark: SparkSession, data_dir: str, scored: DataFrame | None = None) -> DataFrame:
     """Per vendor: flagged lines with a description and the flagged products."""
-    s = scored_purchases(spark, data_dir, columns=[], with_vectors=False)
+    s = _lines(scored, spark, data_dir, columns=[], with_vectors=False, save=False)
     flagged_desc = F.when(F.col("is_anomaly"), F.col(DESCRIPTION))
     return s.groupBy(VENDOR).agg(
         F.count(flagged_desc).alias("n_flagged_described"),
         F.array_sort(F.collect_set(flagged_desc)).alias("flagged_products"))
 
 
-def flagged_vendor_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def flagged_vendor_rows(spark: SparkSession, data_dir: str, scored: DataFrame | None = None) -> DataFrame:
     """All lines of vendors with a flagged line: a semi-join on the flagged
     vendor names."""
-    s = scored_purchases(spark, data_dir, columns=["line_id"], with_vectors=False)
+    s = _lines(scored, spark, data_dir, columns=["line_id"], with_vectors=False)
     flagged = s.where(F.col("is_anomaly")).select(VENDOR).distinct()
     return (s.join(flagged, VENDOR, "left_semi")
             .select("line_id", VENDOR, DESCRIPTION, "is_anomaly"))
 
 
-def top_anomalies_per_vendor(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+def top_anomalies_per_vendor(spark: SparkSession, data_dir: str, k: int = 3, scored: DataFrame | None = None) -> DataFrame:
     """Each vendor's lines with the k highest distinct errors.
 
     The dense rank is computed on distinct (vendor, error) values, a small
     table, and joined back, so a vendor with many lines never sorts them all
     in one task.
     """
-    s = scored_purchases(spark, data_dir, columns=["line_id"], with_vectors=False)
+    s = _lines(scored, spark, data_dir, columns=["line_id"], with_vectors=False)
     s = s.where(F.col("reconstruction_error").isNotNull())
     distinct_err = s.select(VENDOR, "reconstruction_error").distinct()
     w = Window.partitionBy(VENDOR).orderBy(F.col("reconstruction_error").desc())
@@ -150,22 +158,22 @@ def top_anomalies_per_vendor(spark: SparkSession, data_dir: str, k: int = 3) ->
                     F.col("rank").cast("int").alias("rank")))
 
 
-def vendor_review_queue(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+def vendor_review_queue(spark: SparkSession, data_dir: str, k: int = 20, scored: DataFrame | None = None) -> DataFrame:
     """Flagged vendors ranked by flagged lines, then largest error."""
-    per = flagged_vendors(spark, data_dir)
+    per = flagged_vendors(spark, data_dir, scored)
     w = Window.orderBy(F.col("n_flagged").desc(), F.col("max_error").desc(), F.col(VENDOR).asc())
     # One row per flagged vendor; the top k are taken before the global rank.
     top = per.orderBy(F.col("n_flagged").desc(), F.col("max_error").desc(), F.col(VENDOR).asc()).limit(k)
     return top.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def review_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_workload(spark: SparkSession, data_dir: str, scored: DataFrame | None = None) -> DataFrame:
     """Size of the review the screen triggers, before any call.
 
     One pass: per vendor its flag and product list, then one aggregate over
     vendors.
     """
-    s = scored_purchases(spark, data_dir, columns=[], with_vectors=False)
+    s = _lines(scored, spark, data_dir, columns=[], with_vectors=False, save=False)
     per = s.groupBy(VENDOR).agg(F.count_if(F.col("is_anomaly")).alias("_flagged"),
                                 F.collect_set(F.col(DESCRIPTION)).alias("_products"))
     sent = F.col("_flagged") > 0

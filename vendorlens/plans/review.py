@@ -11,19 +11,23 @@ then parsed and saved.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vendorlens.functions.lists import DEFAULT_PROMPT_TEMPLATE, render_prompt, split_template
-from vendorlens.functions.replies import parsed_reply
+from vendorlens.functions.replies import parsed_reply, reply_error
 from vendorlens.functions.text import DESCRIPTION, VENDOR, joined_length
 from vendorlens.operators.judges import call_judge, deny_list_judge
 from vendorlens.plans.screen import scored_purchases
-from vendorlens.session import scratch_database
+from vendorlens.session import materialize, scratch_database
 from vendorlens.sources.files import read_table
 from vendorlens.sources.tables import overwrite_table, table_exists
 
+# Batches' worth of items that are cut into batches together.
+SHARE_BATCHES = 16
 
 
 def product_lists(scored: DataFrame) -> DataFrame:
@@ -112,6 +116,85 @@ def review_flagged_vendors(spark: SparkSession, data_dir: str, judge=None,
     return overwrite_table(verdicts, target)
 
 
+def review_saved(spark: SparkSession, database: str, judge) -> DataFrame:
+    """Review the flagged vendors of ``database``'s saved ``scored_purchases``,
+    without screening again.
+
+    The judge's raw replies are saved as ``judge_replies`` before any is parsed;
+    the parsed verdicts, one for each vendor, as ``vendor_verdicts``.
+    """
+    judged = judge_lists(product_lists(spark.table(f"{database}.scored_purchases")), judge)
+    replies = overwrite_table(judged.select("vendor", "products", "response", "error"), f"{database}.judge_replies")
+    parsed = replies.withColumn("_reply", parsed_reply("response"))
+    verdicts = parsed.select("vendor", "products", "response", F.col("_reply.outliers").alias("outlier_item"),
+                             F.col("_reply.is_outlier").alias("is_outlier"),
+                             F.coalesce("error", reply_error("response")).alias("error"))
+    return overwrite_table(verdicts, f"{database}.vendor_verdicts")
+
+
+def _fill_batches(max_chars: int):
+    """Cut lists of items into batches whose lines fit ``max_chars``."""
+    def fill(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            rows = []
+            for vendor, items in zip(frame["vendor"], frame["products"]):
+                batch, size = [], 0
+                for item in items:
+                    if batch and size + 1 + len(item) > max_chars:
+                        rows.append((vendor, batch))
+                        batch, size = [], 0
+                    size += len(item) + bool(batch)
+                    batch.append(item)
+                rows.append((vendor, batch))
+            yield pd.DataFrame(rows, columns=["vendor", "products"])
+
+    return fill
+
+
+def product_batches(scored: DataFrame, max_chars: int = 8000) -> DataFrame:
+    """(vendor, products) for parts of each flagged vendor's product list.
+
+    Every distinct description is in one part. A part's items, joined by line
+    breaks, have at most ``max_chars`` characters; a longer item is a part of its
+    own. No list is ever put together whole: a vendor's items are first dealt by
+    their hash into shares of about ``SHARE_BATCHES`` batches.
+    """
+    vendors = scored.where("is_anomaly").select(VENDOR).distinct()
+    items = (scored.where(F.col(DESCRIPTION).isNotNull()).join(vendors, VENDOR, "left_semi")
+             .select(F.col(VENDOR).alias("vendor"), F.col(DESCRIPTION).alias("item")).distinct())
+    sizes = items.groupBy("vendor").agg(F.ceil(F.sum(F.char_length("item") + 1) / (max_chars * SHARE_BATCHES)).alias("shares"))
+    shares = (items.join(sizes, "vendor").groupBy("vendor", F.pmod(F.xxhash64("item"), "shares").alias("share"))
+              .agg(F.array_sort(F.collect_list("item")).alias("products")))
+    return shares.select("vendor", "products").mapInPandas(_fill_batches(max_chars), "vendor string, products array<string>")
+
+
+def merge_verdicts(replies: DataFrame) -> DataFrame:
+    """One verdict for each vendor from the replies to the parts of its list."""
+    parsed = (replies.withColumn("_reply", parsed_reply("response"))
+              .withColumn("_error", F.coalesce("error", reply_error("response"))))
+    merged = parsed.groupBy("vendor").agg(
+        F.sum(F.size("products")).alias("n_items"), F.count(F.lit(1)).cast("int").alias("n_batches"),
+        F.array_sort(F.flatten(F.collect_list("_reply.outliers"))).alias("outlier_item"),
+        F.coalesce(F.max("_reply.is_outlier"), F.lit(0)).alias("is_outlier"), F.min("_error").alias("error"))
+    return merged.select("vendor", "n_items", "n_batches", "outlier_item", "is_outlier", "error")
+
+
+def review_in_batches(spark: SparkSession, data_dir: str, judge=None, max_chars: int = 8000,
+                      table: str | None = None, scored: DataFrame | None = None) -> DataFrame:
+    """Judge flagged vendors' lists in parts that fit a prompt, one verdict each.
+
+    Each part's raw reply is saved in ``table`` first. A part whose call fails
+    leaves its message in the vendor's verdict; the other parts still count.
+    """
+    judge = judge or deny_list_judge(read_table(spark, data_dir, "product_groups"))
+    if scored is None:
+        scored = scored_purchases(spark, data_dir, columns=[], with_vectors=False)
+    judged = judge_lists(materialize(product_batches(scored, max_chars)), judge)
+    replies = overwrite_table(judged.select("vendor", "products", "response", "error"),
+                              table or f"{scratch_database(spark)}.batch_replies")
+    return merge_verdicts(replies)
+
+
 RESUME_COLUMNS = ["vendor", "products", "is_outlier", "outlier_item", "model_prediction", "error"]
 
 

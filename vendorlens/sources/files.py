@@ -46,6 +46,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, check: bool = True
     return spark.read.schema(declared).parquet(path)
 
 
+def register_table(spark: SparkSession, data_dir: str, name: str, database: str) -> str:
+    """Name the Parquet files of a table in the catalog, where they lie, and return that name."""
+    table = f"{database}.{name}"
+    spark.catalog.createTable(table, path=table_path(data_dir, name), source="parquet")
+    return table
+
+
 def shared_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase lines built from the shared order tables.
 
