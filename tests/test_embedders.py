@@ -36,6 +36,7 @@ def test_sql_function_matches_column(spark):
     sql = {r.i: r.v for r in spark.sql("SELECT i, hash_embed(t) AS v FROM texts").collect()}
     col = {r.i: r.v for r in _texts(spark).select("i", HashingEmbedder().column(F.col("t")).alias("v")).collect()}
     assert sql == col
+    spark.catalog.dropTempView("texts")
 
 
 class CountingClient:

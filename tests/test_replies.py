@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from vendorlens.functions.lists import decode_product_list, render_prompt
-from vendorlens.functions.replies import model_prediction, parsed_reply, reply_error, reply_problem
+from vendorlens.functions.replies import model_prediction, read_reply, reply_error, reply_problem
 
 # Made-up judge replies covering each shape a model may send.
 REPLIES = [
@@ -25,13 +25,17 @@ REPLIES = [
     ('{"outliers":[],"is_outlier":True,"reason":"r"}', None, None, "not_json"),
     ('{"outliers":"x","is_outlier":1,"reason":"r"}', 1, 1, "bad_outliers"),
     ('{"outliers":["x"],"is_outlier":1}', 1, 1, "missing_reason"),
+    ('{"outliers":[],"is_outlier":0,"reason":"r"}], [{}', None, None, "not_json"),
+    ('{"outliers":[],"is_outlier":0,"reason":"r"}}, {"a":{}', None, None, "not_json"),
+    ('{"outliers":[],"is_outlier":0,"reason":"r"}, 1', None, None, "not_json"),
+    ("", None, None, "not_json"),
     (None, None, None, "no_response"),
 ]
 
 
 def test_reply_table(spark):
     df = spark.createDataFrame([(i, r[0]) for i, r in enumerate(REPLIES)], "i int, response string")
-    out = df.select("i", parsed_reply("response").alias("p"), model_prediction("response").alias("m"),
+    out = df.select("i", read_reply("response").alias("p"), model_prediction("response").alias("m"),
                     reply_problem("response").alias("problem")).orderBy("i").collect()
     for row, (text, flag, pred, problem) in zip(out, REPLIES):
         assert row.p.is_outlier == flag, text
@@ -43,7 +47,7 @@ def test_parsed_fields_and_errors(spark):
     df = spark.createDataFrame(
         [('{"outliers":[" Kayak "],"is_outlier":1,"reason":"Leisure – not needed"}',),
          ("Error: rate limited",), (None,), ("nonsense",)], "response string")
-    rows = df.select(parsed_reply("response").alias("p"), reply_error("response").alias("e")).collect()
+    rows = df.select(read_reply("response").alias("p"), reply_error("response").alias("e")).collect()
     assert rows[0].p.outliers == [" Kayak "] and rows[0].p.reason == "Leisure – not needed"
     assert rows[0].e is None
     assert [r.e for r in rows[1:]] == ["Error: rate limited", "no response", "unparsable"]

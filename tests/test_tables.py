@@ -127,7 +127,7 @@ def test_replacements_keep_the_version_before(spark):
         before = spark.table(f"{db}.t")
         tables.swap_in(spark, f"{db}.t", spark.range(n))
         assert before.count() == n - 1 and spark.table(f"{db}.t").count() == n
-    assert len(spark.catalog.listTables(db)) == 3
+    assert len([t for t in spark.catalog.listTables(db) if not t.isTemporary]) == 3
     with pytest.raises(ValueError):
         tables.swap_in(spark, f"{db}.t", spark.range(3).toDF("x"))
 
@@ -141,3 +141,34 @@ def test_merge_order_does_not_matter(spark, sf0001):
         for extract in order:
             out = quality.merge_extract(spark, f"{db}.{name}", extract)
         assert sorted(map(tuple, out.select(*quality.PURCHASE_COLUMNS).collect()), key=repr) == expected
+
+
+def test_clean_up_spares_the_files_in_use(spark):
+    """After a restart, versions of the earlier run can go without losing a row."""
+    db = scratch_database(spark)
+    create_if_absent(spark, f"{db}.t", spark.range(1))
+    for n in (3, 5):
+        tables.swap_in(spark, f"{db}.t", spark.range(n))
+    tables._versions.clear()  # as in a new process
+    assert len(tables.drop_old_versions(spark, f"{db}.t")) == 1
+    assert spark.table(f"{db}.t").count() == 5
+    tables.swap_in(spark, f"{db}.t", spark.range(7))
+    assert len(tables.drop_old_versions(spark, f"{db}.t")) == 1 and spark.table(f"{db}.t").count() == 7
+
+
+def test_merge_rewrites_only_the_parts_of_its_keys(spark):
+    db = scratch_database(spark)
+    name = f"{db}.merged"
+    rows = [(i, "old") for i in range(200)] + [(None, "old")]
+    tables.merge_by_key(name, spark.createDataFrame(rows, "k long, v string"), ["k"])
+    before = set(spark.table(name).inputFiles())
+    batch = [(3, "new"), (None, "new"), (500, "new")]
+    for _ in range(2):  # a replay changes nothing
+        tables.merge_by_key(name, spark.createDataFrame(batch, "k long, v string"), ["k"])
+    wanted = {k: v for k, v in rows} | {k: v for k, v in batch}
+    found = tables.read_merged(spark, name).collect()
+    assert len(found) == len(wanted) and {r.k: r.v for r in found} == wanted
+    kept = before & set(spark.table(name).inputFiles())
+    assert len(before) - 3 <= len(kept) < len(before)
+    with pytest.raises(ValueError, match="partitioned"):
+        tables.swap_in(spark, name, spark.table(name))

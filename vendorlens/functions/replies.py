@@ -8,12 +8,15 @@ error text; only a reply that is wholly one JSON object is read.
 Parsing uses Spark's VARIANT type (``try_parse_json``), which is strict JSON
 (no single quotes, no NaN) and keeps each value's JSON type, so ``1``,
 ``1.0``, ``true`` and ``"1"`` can be told apart. Its parser ignores text
-after the first complete value, so the reply is also wrapped in ``[...]``
-and must parse as exactly one element.
+after the first complete value, so the reply is parsed twice, as the only element
+of an array and as the only value of an object: text after the reply breaks one
+of them. :func:`read_reply` parses a reply once for all that can be read from it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,31 +27,26 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _strip(c: Column) -> Column:
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` names it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
 
 def whole_json(response: Column | str) -> Column:
     """The reply as a VARIANT when the whole text is one JSON value, else NULL."""
     r = _col(response)
-    value = F.try_parse_json(r)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), r, F.lit("]")))
-    single = wrapped.isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    return F.when(value.isNotNull() & single, value)
+    both = F.struct(F.try_parse_json(F.concat(F.lit("["), r, F.lit("]"))).alias("list"),
+                    F.try_parse_json(F.concat(F.lit('{"reply":'), r, F.lit("}"))).alias("object"))
+    alone = lambda p: p["list"].isNotNull() & F.try_variant_get(p["list"], "$[1]", "variant").isNull()
+    return _with(both, lambda p: F.when(alone(p), F.try_variant_get(p["object"], "$.reply", "variant")))
 
 
 def variant_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def whole_object(response: Column | str) -> Column:
-    """The reply as a VARIANT when it is wholly one JSON object, else NULL."""
-    r = _col(response)
-    v = whole_json(r)
-    stripped = _strip(r)
-    is_obj = (F.startswith(stripped, F.lit("{")) & F.endswith(stripped, F.lit("}"))
-              & F.startswith(variant_type(v), F.lit("OBJECT")))
-    return F.when(F.coalesce(is_obj, F.lit(False)), v)
+def _is_object(v: Column) -> Column:
+    return F.coalesce(F.startswith(variant_type(v), F.lit("OBJECT")), F.lit(False))
 
 
 def _field(obj: Column, name: str) -> Column:
@@ -75,14 +73,6 @@ def has_key(obj: Column, name: str) -> Column:
     return _field(obj, name).isNotNull()
 
 
-def model_prediction(response: Column | str) -> Column:
-    """Flag of a reply: NULL unless wholly an object, 0 when the key is missing."""
-    obj = whole_object(response)
-    return (F.when(obj.isNull(), F.lit(None).cast("int"))
-            .when(~has_key(obj, "is_outlier"), F.lit(0))
-            .otherwise(flag_value(obj)))
-
-
 def _string_array_ok(f: Column) -> Column:
     t = variant_type(f)
     arr = F.try_variant_get(f, "$", "array<string>")
@@ -101,41 +91,54 @@ def reason(obj: Column) -> Column:
     return F.when(variant_type(f) == "STRING", F.try_variant_get(f, "$", "string"))
 
 
-def parsed_reply(response: Column | str) -> Column:
-    """struct<outliers, is_outlier, reason>; all NULL unless wholly an object."""
-    obj = whole_object(response)
-    return F.struct(outliers(obj).alias("outliers"), flag_value(obj).alias("is_outlier"),
-                    reason(obj).alias("reason"))
+def _problem(r: Column, v: Column) -> Column:
+    """First contract rule that reply ``r``, parsed as ``v``, breaks."""
+    flag = _field(v, "is_outlier")
+    flag_ok = flag.isNull() | (_is_numeric(variant_type(flag)) & F.try_variant_get(flag, "$", "double").isin(0.0, 1.0))
+    return (F.when(r.isNull(), F.lit("no_response"))
+            .when(v.isNull(), F.lit("not_json"))
+            .when(~_is_object(v), F.lit("not_object"))
+            .when(~has_key(v, "outliers"), F.lit("missing_outliers"))
+            .when(~F.coalesce(_string_array_ok(_field(v, "outliers")), F.lit(False)), F.lit("bad_outliers"))
+            .when(~has_key(v, "reason"), F.lit("missing_reason"))
+            .when(F.coalesce(variant_type(_field(v, "reason")) != "STRING", F.lit(True)), F.lit("bad_reason"))
+            .when(~F.coalesce(flag_ok, F.lit(False)), F.lit("bad_flag")))
+
+
+def read_reply(response: Column | str) -> Column:
+    """All that a reply says, from one parse: struct<outliers, is_outlier, reason,
+    prediction, problem, error>.
+
+    The first three are NULL unless the reply is wholly an object. ``prediction`` is
+    the flag, or 0 when an object has none. ``problem`` is the first rule of the
+    reply contract that it breaks, ``error`` why it gives no verdict.
+    """
+    r = _col(response)
+
+    def fields(v: Column) -> Column:
+        missing = F.when(~has_key(v, "is_outlier"), F.lit(0)).otherwise(flag_value(v))
+        error = F.when(r.isNull(), F.lit("no response")).when(F.startswith(r, F.lit("Error:")), r).otherwise(F.lit("unparsable"))
+        return F.struct(*[F.when(_is_object(v), c).alias(name) for name, c in (
+            ("outliers", outliers(v)), ("is_outlier", flag_value(v)), ("reason", reason(v)), ("prediction", missing))],
+            _problem(r, v).alias("problem"), F.when(~_is_object(v), error).alias("error"))
+
+    return _with(whole_json(r), fields)
+
+
+def model_prediction(response: Column | str) -> Column:
+    """Flag of a reply: NULL unless wholly an object, 0 when the key is missing."""
+    return read_reply(response)["prediction"]
 
 
 def reply_error(response: Column | str) -> Column:
     """Why a reply gives no verdict: its error text, 'no response' or
     'unparsable'; NULL when it is wholly a JSON object."""
-    r = _col(response)
-    return (F.when(r.isNull(), F.lit("no response"))
-            .when(whole_object(r).isNotNull(), F.lit(None).cast("string"))
-            .when(F.startswith(r, F.lit("Error:")), r)
-            .otherwise(F.lit("unparsable")))
+    return read_reply(response)["error"]
 
 
 def reply_problem(response: Column | str) -> Column:
     """First contract rule the reply breaks, NULL when it meets the contract."""
-    r = _col(response)
-    v = whole_json(r)
-    obj = whole_object(r)
-    flag = _field(obj, "is_outlier")
-    ft = variant_type(flag)
-    fnum = F.try_variant_get(flag, "$", "double")
-    flag_ok = flag.isNull() | (_is_numeric(ft) & fnum.isin(0.0, 1.0))
-    return (F.when(r.isNull(), F.lit("no_response"))
-            .when(v.isNull(), F.lit("not_json"))
-            .when(obj.isNull(), F.lit("not_object"))
-            .when(~has_key(obj, "outliers"), F.lit("missing_outliers"))
-            .when(~F.coalesce(_string_array_ok(_field(obj, "outliers")), F.lit(False)), F.lit("bad_outliers"))
-            .when(~has_key(obj, "reason"), F.lit("missing_reason"))
-            .when(F.coalesce(variant_type(_field(obj, "reason")) != "STRING", F.lit(True)), F.lit("bad_reason"))
-            .when(~F.coalesce(flag_ok, F.lit(False)), F.lit("bad_flag"))
-            .otherwise(F.lit(None).cast("string")))
+    return read_reply(response)["problem"]
 
 
 def meets_contract(response: Column | str) -> Column:

@@ -21,7 +21,7 @@ def embedding_text(vendor: Column | str = VENDOR, description: Column | str = DE
 
 def vendor_key(name: Column | str = VENDOR) -> Column:
     """Normal form of a vendor name: trimmed at both ends, lower-cased."""
-    return F.lower(F.trim(_col(name)))
+    return F.lower(F.regexp_replace(_col(name), r"^\s+|\s+$", ""))
 
 
 def joined_length(items: Column | str) -> Column:

@@ -21,7 +21,7 @@ so scoring runs in the JVM and identical vectors get bit-identical errors.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -308,6 +308,41 @@ def power_iteration_axes(df: DataFrame, key: str, vector: str, split_rows: int =
     return merged.mapInPandas(_solve_power, _power_schema(key_type)).withColumnRenamed("_key", key)
 
 
+def fit_axes(rows: DataFrame, key: str, count: int, split_rows: int = SPLIT_ROWS) -> DataFrame:
+    """(key, mean, std, axes): each group's ``count`` leading axes, or as many as
+    its vectors have dimensions. Groups with one row or one dimension are left out."""
+    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            found = []
+            for group, _, m in _read_moments(pdf):
+                if m.n > 1 and len(m.mean) > 1:
+                    axes = np.linalg.eigh(m.correlation())[1].T[::-1][:count]
+                    found.append((group, m.mean, m.std, [_orient(a) for a in axes]))
+            yield pd.DataFrame(found, columns=["_key", "mean", "std", "axes"])
+
+    arrays = T._parse_datatype_string("mean array<double>, std array<double>, axes array<array<double>>").fields
+    schema = T.StructType([T.StructField("_key", rows.schema[key].dataType), *arrays])
+    return materialize(_merged(rows, key, split_rows).mapInPandas(solve, schema).withColumnRenamed("_key", key))
+
+
+def errors_by_axes(vec: str, counts: Sequence[int]) -> Column:
+    """Array of the mean squared residuals that are left of a vector after removing
+    its group's first axes, as many as each of ``counts`` says. Reads the columns
+    ``mean``, ``std`` and ``axes`` of :func:`fit_axes`."""
+    def without(z: Column, axis: Column) -> Column:
+        along = F.aggregate(F.zip_with(z, axis, lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
+        return F.element_at(F.transform(F.array(along), lambda p: F.zip_with(z, axis, lambda a, b: a - p * b)), 1)
+
+    def error(z: Column, count: int) -> Column:
+        rest = F.aggregate(F.slice("axes", 1, count), z, without)
+        mean = F.aggregate(rest, F.lit(0.0), lambda total, x: total + x * x, lambda total: total / F.size(vec))
+        return F.element_at(F.transform(F.array(mean), lambda e: F.when(e < ZERO_ERROR, F.lit(0.0)).otherwise(e)), 1)
+
+    # The standardised vector is an element of an array, so that it is computed once for all counts.
+    z = F.array(standardized(F.col(vec), F.col("mean"), F.col("std")))
+    return F.element_at(F.transform(z, lambda v: F.array(*[error(v, n) for n in counts])), 1)
+
+
 def standardized(vec: Column, mean: Column, std: Column) -> Column:
     """z = (x - mean) / std per dimension, 0 where std is 0."""
     centred = F.zip_with(vec, mean, lambda x, m: x - m)

@@ -15,7 +15,9 @@ from vendorlens.functions.replies import model_prediction
 from vendorlens.operators.judges import call_judge, deny_list_judge
 from vendorlens.functions.lists import DEFAULT_PROMPT_TEMPLATE, render_prompt
 from vendorlens.plans.replies import final_replies
+from vendorlens.session import scratch_database
 from vendorlens.sources.files import read_table
+from vendorlens.sources.tables import overwrite_table
 
 def classifier_metrics_of(df: DataFrame, label: Column | str, prediction: Column | str,
                           by: list[str] | None = None) -> DataFrame:
@@ -72,19 +74,20 @@ def compare_judges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_judge(spark: SparkSession, data_dir: str, judge=None,
-                   template: str = DEFAULT_PROMPT_TEMPLATE) -> DataFrame:
-    """Run ``judge`` over every decodable labelled list once and report its
-    metrics. Undecodable lists get no prediction and are excluded."""
+                   template: str = DEFAULT_PROMPT_TEMPLATE, table: str | None = None) -> DataFrame:
+    """Run ``judge`` over every decodable labelled list once and report its metrics.
+
+    Each labelled row is first saved in ``table`` with the judge's raw reply and its
+    flag. Undecodable lists have neither and are excluded.
+    """
     judge = judge or deny_list_judge(read_table(spark, data_dir, "product_groups"))
     labelled = (read_table(spark, data_dir, "labelled_lists")
                 .withColumn("products_array", decode_product_list("products")))
     decodable = labelled.where(F.col("products_array").isNotNull())
     judged = call_judge(decodable, judge, render_prompt("products_array", template), F.col("products_array"))
-    rows = judged.select("list_id", "model_prediction").unionByName(
-        labelled.where(F.col("products_array").isNull())
-        .select("list_id", F.lit(None).cast("int").alias("model_prediction")))
-    scored = labelled.select("list_id", "ground_truth").join(rows, "list_id")
-    return classifier_metrics_of(scored, "ground_truth", "model_prediction")
+    rows = judged.unionByName(labelled.where(F.col("products_array").isNull()), allowMissingColumns=True)
+    saved = overwrite_table(rows, table or f"{scratch_database(spark)}.evaluated_lists")
+    return classifier_metrics_of(saved, "ground_truth", "model_prediction")
 
 
 def decode_product_lists(spark: SparkSession, data_dir: str) -> DataFrame:

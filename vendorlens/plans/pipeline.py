@@ -55,7 +55,7 @@ def hybrid_detection(spark: SparkSession, data_dir: str, embedder=None, judge=No
     judge = judge or deny_list_judge(read_table(spark, data_dir, "product_groups"))
     lines = with_embedding_text(read_table(spark, data_dir, "purchase_orders"))
     scored = overwrite_table(screen_lines(lines, text_embeddings(lines, embedder), q), f"{db}.scored_purchases")
-    verdicts = verdict_rows(judge_lists(product_lists(scored), judge))
+    verdicts = verdict_rows(judge_lists(product_lists(scored), judge)).drop("response")
     return overwrite_table(verdicts, f"{db}.vendor_verdicts")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendorlens.functions.replies import (
-    meets_contract, model_prediction, parsed_reply, reply_error, reply_problem, whole_object)
+    meets_contract, model_prediction, read_reply, reply_problem)
 from vendorlens.functions.text import DESCRIPTION, VENDOR
 from vendorlens.plans.screen import scored_purchases
 from vendorlens.session import scratch_database
@@ -46,8 +46,8 @@ def extract_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = parsed_reply("response")
-    return _replies(spark, data_dir).select(
+    p = F.col("_reply")
+    return _replies(spark, data_dir).withColumn("_reply", read_reply("response")).select(
         "reply_id", p["outliers"].alias("outliers"), p["is_outlier"].alias("is_outlier"),
         p["reason"].alias("reason"))
 
@@ -70,11 +70,11 @@ def dedupe_judge_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 def verdict_table(replies: DataFrame) -> DataFrame:
     """Saved verdict rows of the final review replies."""
     final = final_replies(replies.where(F.col("request_kind") == "review"))
-    p = parsed_reply("response")
-    return final.select(
+    p = F.col("_reply")
+    return final.withColumn("_reply", read_reply("response")).select(
         "request_id", "vendor", "products", F.col("vendor").alias("output_vendor"), "model", "requested_at",
         p["is_outlier"].alias("is_outlier"), p["reason"].alias("reason"),
-        p["outliers"].alias("outlier_item"), reply_error("response").alias("error"))
+        p["outliers"].alias("outlier_item"), p["error"].alias("error"))
 
 
 def verdicts(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
@@ -86,7 +86,7 @@ def verdicts(spark: SparkSession, data_dir: str, table: str | None = None) -> Da
 def verdict_outlier_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per outlier named in a final review verdict."""
     final = final_replies(_replies(spark, data_dir).where(F.col("request_kind") == "review"))
-    p = parsed_reply("response")
+    p = read_reply("response")
     return (final.select("request_id", "vendor", "model", p["outliers"].alias("_o"))
             .select("request_id", "vendor", "model", F.posexplode("_o").alias("position", "outlier_item"))
             .withColumn("position", F.col("position").cast("int")))
@@ -94,7 +94,7 @@ def verdict_outlier_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hallucinated_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named outliers that were not exactly an item sent to the judge."""
-    p = parsed_reply("response")
+    p = read_reply("response")
     items = (_replies(spark, data_dir)
              .select("reply_id", "request_kind", "model", "products", p["outliers"].alias("_o"))
              .select("reply_id", "request_kind", "model", "products",
@@ -139,10 +139,9 @@ def screen_judge_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews = _replies(spark, data_dir).where(F.col("request_kind") == "review")
     latest = final_replies(reviews, by=["vendor", "model"],
                            order=[F.col("requested_at"), F.col("attempt"), -F.col("reply_id")])
-    obj = whole_object("response")
-    p = parsed_reply("response")
-    judged = latest.select("vendor", "model",
-                           F.when(obj.isNotNull(), F.array_distinct(F.transform(
+    p = F.col("_reply")
+    judged = latest.withColumn("_reply", read_reply("response")).select("vendor", "model",
+                           F.when(p["error"].isNull(), F.array_distinct(F.transform(
                                F.coalesce(p["outliers"], F.array().cast("array<string>")), norm)))
                            .alias("_judge"),
                            p["is_outlier"].alias("judge_flag"))

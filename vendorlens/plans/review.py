@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vendorlens.functions.lists import DEFAULT_PROMPT_TEMPLATE, render_prompt, split_template
-from vendorlens.functions.replies import parsed_reply, reply_error
+from vendorlens.functions.replies import read_reply
 from vendorlens.functions.text import DESCRIPTION, VENDOR, joined_length
 from vendorlens.operators.judges import call_judge, deny_list_judge
 from vendorlens.plans.screen import scored_purchases
@@ -97,11 +97,11 @@ def judge_errors(spark: SparkSession, data_dir: str, fail_on: str = "kayak") ->
 
 def verdict_rows(judged: DataFrame) -> DataFrame:
     """Parsed verdict per judged list; outliers stay an array."""
-    p = parsed_reply(F.col("response"))
-    return judged.select(
+    p = F.col("_reply")
+    return judged.withColumn("_reply", read_reply("response")).select(
         "vendor", "products", F.col("vendor").alias("output_vendor"),
         p["is_outlier"].alias("is_outlier"), p["reason"].alias("reason"),
-        p["outliers"].alias("outlier_item"), "model_prediction", "error")
+        p["outliers"].alias("outlier_item"), "model_prediction", F.coalesce("error", p["error"]).alias("error"), "response")
 
 
 def review_flagged_vendors(spark: SparkSession, data_dir: str, judge=None,
@@ -111,7 +111,7 @@ def review_flagged_vendors(spark: SparkSession, data_dir: str, judge=None,
     judge = judge or deny_list_judge(read_table(spark, data_dir, "product_groups"))
     if scored is None:
         scored = scored_purchases(spark, data_dir, columns=[], with_vectors=False)
-    verdicts = verdict_rows(judge_lists(product_lists(scored), judge))
+    verdicts = verdict_rows(judge_lists(product_lists(scored), judge)).drop("response")
     target = table or f"{scratch_database(spark)}.vendor_verdicts"
     return overwrite_table(verdicts, target)
 
@@ -125,10 +125,10 @@ def review_saved(spark: SparkSession, database: str, judge) -> DataFrame:
     """
     judged = judge_lists(product_lists(spark.table(f"{database}.scored_purchases")), judge)
     replies = overwrite_table(judged.select("vendor", "products", "response", "error"), f"{database}.judge_replies")
-    parsed = replies.withColumn("_reply", parsed_reply("response"))
+    parsed = replies.withColumn("_reply", read_reply("response"))
     verdicts = parsed.select("vendor", "products", "response", F.col("_reply.outliers").alias("outlier_item"),
                              F.col("_reply.is_outlier").alias("is_outlier"),
-                             F.coalesce("error", reply_error("response")).alias("error"))
+                             F.coalesce("error", "_reply.error").alias("error"))
     return overwrite_table(verdicts, f"{database}.vendor_verdicts")
 
 
@@ -170,8 +170,7 @@ def product_batches(scored: DataFrame, max_chars: int = 8000) -> DataFrame:
 
 def merge_verdicts(replies: DataFrame) -> DataFrame:
     """One verdict for each vendor from the replies to the parts of its list."""
-    parsed = (replies.withColumn("_reply", parsed_reply("response"))
-              .withColumn("_error", F.coalesce("error", reply_error("response"))))
+    parsed = replies.withColumn("_reply", read_reply("response")).withColumn("_error", F.coalesce("error", "_reply.error"))
     merged = parsed.groupBy("vendor").agg(
         F.sum(F.size("products")).alias("n_items"), F.count(F.lit(1)).cast("int").alias("n_batches"),
         F.array_sort(F.flatten(F.collect_list("_reply.outliers"))).alias("outlier_item"),
@@ -198,23 +197,23 @@ def review_in_batches(spark: SparkSession, data_dir: str, judge=None, max_chars:
 RESUME_COLUMNS = ["vendor", "products", "is_outlier", "outlier_item", "model_prediction", "error"]
 
 
-def resume_review_into(spark: SparkSession, lists: DataFrame, judge, table: str, chunks: int = 4) -> DataFrame:
-    """Judge the lists whose vendor has no saved verdict in ``table`` and
-    append each chunk's verdicts as it completes.
+def resume_review_into(spark: SparkSession, lists: DataFrame, judge, table: str, lists_per_save: int = 16) -> DataFrame:
+    """Judge the lists whose vendor has no saved verdict in ``table``, and save
+    verdicts and raw replies after about ``lists_per_save`` of them.
 
-    Vendors are split into ``chunks`` hash chunks; a restart skips every
-    vendor already saved (even one whose verdict holds an error), so each
-    vendor ends with exactly one verdict.
+    A stopped run loses no more calls than that. A restart skips every vendor
+    already saved (even one whose verdict holds an error), so each vendor ends with
+    exactly one verdict. Slow judges call for small saves; for fast ones and many
+    vendors choose larger ones.
     """
+    if table_exists(spark, table):
+        lists = lists.join(spark.table(table).select("vendor"), "vendor", "left_anti")
+    lists = materialize(lists)
+    chunks = -(-lists.count() // lists_per_save)
     for chunk in range(chunks):
         todo = lists.where(F.pmod(F.xxhash64("vendor"), F.lit(chunks)) == chunk)
-        if table_exists(spark, table):
-            todo = todo.join(spark.table(table).select("vendor"), "vendor", "left_anti")
-        if todo.isEmpty():
-            continue
-        rows = verdict_rows(judge_lists(todo, judge)).select(*RESUME_COLUMNS)
-        rows.write.format("parquet").mode("append").saveAsTable(table)
-    return spark.table(table)
+        verdict_rows(judge_lists(todo, judge)).select(*RESUME_COLUMNS, "response").write.format("parquet").mode("append").saveAsTable(table)
+    return spark.table(table).select(*RESUME_COLUMNS)
 
 
 def resume_review(spark: SparkSession, data_dir: str, judge=None, table: str | None = None) -> DataFrame:

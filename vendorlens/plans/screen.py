@@ -39,10 +39,11 @@ def attach_vectors(purchases: DataFrame, text_vectors: DataFrame, model: str = D
     return rows.join(lookup, TEXT, "left")
 
 
-def vendor_texts(lines: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Each vendor's distinct texts with a usable vector ``_vec`` and the number of
-    lines ``_w`` that have it. ``vectors`` holds a vector for each text."""
-    return materialize(lines.where(F.col(VENDOR).isNotNull()).groupBy(VENDOR, TEXT).agg(F.count(F.lit(1)).cast("double").alias("_w"))
+def vendor_texts(lines: DataFrame, vectors: DataFrame, *more: Column) -> DataFrame:
+    """Each vendor's distinct texts with a usable vector ``_vec``, the number of
+    lines ``_w`` that have it and ``more`` aggregates of these. ``vectors`` holds
+    a vector for each text."""
+    return materialize(lines.where(F.col(VENDOR).isNotNull()).groupBy(VENDOR, TEXT).agg(F.count(F.lit(1)).cast("double").alias("_w"), *more)
                        .join(vectors.where(finite_vector(VECTOR)).select(TEXT, F.col(VECTOR).cast("array<double>").alias("_vec")), TEXT))
 
 

@@ -71,12 +71,12 @@ def shared_root(spark: SparkSession) -> str | None:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
-    Uses a reliable checkpoint in the shared checkpoint folder. Without one
-    on a cluster, falls back to a memory-and-disk persist (recomputed from
-    lineage if an executor is lost).
+    Uses a reliable checkpoint in the shared checkpoint folder. On a cluster
+    that setting is required: rows kept by executors alone would be computed
+    again, judge calls included, when one is lost.
     """
     if shared_root(df.sparkSession) is None:
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     # Writing a checkpoint runs the plan a second time unless it is cached,
     # so the rows are cached for the duration of the write.
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)

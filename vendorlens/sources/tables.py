@@ -7,14 +7,18 @@ supports (Parquet by default).
 * :func:`create_if_absent` writes a query's rows only when the name is free;
 * :func:`add_column` adds a nullable column once and is a no-op afterwards;
 * :func:`swap_in` replaces a table's rows by one catalog change;
+* :func:`merge_by_key` replaces rows by key, rewriting only the parts they lie in;
+* :func:`drop_old_versions` cleans up after replacements;
 * :func:`overwrite_table` replaces both data and schema.
 """
 
 from __future__ import annotations
 
+import functools
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vendorlens.session import materialize
@@ -81,8 +85,13 @@ def swap_in(spark: SparkSession, name: str, rows: DataFrame, fmt: str = DEFAULT_
 
     Frames made before the change still read the version before. Versions older
     than that are dropped if this run wrote them; others stay in the catalog as
-    ``<name>__version_<id>`` until their owner drops them.
+    ``<name>__version_<id>``. ``name`` reads the files of one of them, so never drop
+    them by hand: :func:`drop_old_versions` spares the one in use.
+
+    A partitioned table is refused, since its partitions keep their own locations.
     """
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
+        raise ValueError(f"{name} is partitioned; replace its rows with merge_by_key or overwrite_table")
     columns = spark.table(name).dtypes
     if columns != rows.dtypes:
         raise ValueError(f"the new rows of {name} must have its columns")
@@ -100,9 +109,71 @@ def swap_in(spark: SparkSession, name: str, rows: DataFrame, fmt: str = DEFAULT_
 _versions: dict[tuple[str, str], list[str]] = {}
 
 
+def location(spark: SparkSession, name: str) -> str:
+    """Where the files of a table lie."""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
+
+
+def _quoted(path: str) -> str:
+    return "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def point_at(spark: SparkSession, name: str, version: str) -> None:
     """Let ``name`` read the files of ``version``."""
-    facts = spark.sql(f"DESCRIBE TABLE EXTENDED {version}").where("col_name = 'Location'").first()
-    location = facts["data_type"].replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location(spark, version))}")
+    spark.catalog.refreshTable(name)
+
+
+def drop_old_versions(spark: SparkSession, name: str) -> list[str]:
+    """Drop the versions of ``name`` that earlier runs of :func:`swap_in` left, but
+    for the one whose files it reads. Returns the names dropped.
+
+    Call it when no other job reads or replaces the table.
+    """
+    database, table = name.rsplit(".", 1) if "." in name else (spark.catalog.currentDatabase(), name)
+    live = location(spark, name)
+    found = [f"{database}.{t.name}" for t in spark.catalog.listTables(database)
+             if not t.isTemporary and t.name.startswith(f"{table}__version_".lower())]
+    old = [version for version in found if location(spark, version) != live]
+    for version in old:
+        spark.sql(f"DROP TABLE {version}")
+    return old
+
+
+# Parts of a table that merge_by_key fills, and the column that names a row's part.
+PARTS = 64
+PART = "_part"
+
+
+def read_merged(spark: SparkSession, name: str) -> DataFrame:
+    """The rows of a table that :func:`merge_by_key` keeps, without their part."""
+    return spark.table(name).drop(PART)
+
+
+def merge_by_key(name: str, rows: DataFrame, keys: list[str], parts: int = PARTS) -> None:
+    """Replace the rows of ``name`` that have a key of ``rows`` by those of ``rows``;
+    a null key matches a null key.
+
+    The table is created when it is missing, partitioned by a hash of the key into
+    ``parts`` parts. A later call reads and rewrites only the parts that its keys fall
+    in. Each part's new files are complete before the catalog points at them, so a
+    stopped call leaves every part as it was or as it should be, and a second call
+    with the same rows finishes the work.
+    """
+    spark = rows.sparkSession
+    rows = materialize(rows.withColumn(PART, F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int")))
+    if not table_exists(spark, name):
+        rows.repartition(PART).write.format(DEFAULT_FORMAT).partitionBy(PART).saveAsTable(name)
+        return
+    touched = [r[PART] for r in rows.select(PART).distinct().collect()]  # at most ``parts``
+    if not touched:
+        return
+    current = spark.table(name).where(F.col(PART).isin(touched))
+    same = [current[k].eqNullSafe(rows[k]) for k in [PART, *keys]]
+    merged = current.join(rows.select(PART, *keys), functools.reduce(Column.__and__, same), "left_anti").unionByName(rows)
+    folder = f"{location(spark, name)}/merged_{uuid.uuid4().hex}"
+    merged.repartition(PART).write.format(DEFAULT_FORMAT).partitionBy(PART).save(folder)
+    for part in touched:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({PART} = {part})")
+        spark.sql(f"ALTER TABLE {name} PARTITION ({PART} = {part}) SET LOCATION {_quoted(f'{folder}/{PART}={part}')}")
     spark.catalog.refreshTable(name)

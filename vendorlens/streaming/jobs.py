@@ -18,13 +18,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendorlens.functions.replies import parsed_reply, reply_error
+from vendorlens.functions.replies import read_reply
 from vendorlens.functions.text import DESCRIPTION, TEXT, VENDOR, embedding_text
 from vendorlens.operators.embedders import HashingEmbedder, distinct_texts, embed_texts
 from vendorlens.plans.quality import is_late
 from vendorlens.schemas import JUDGE_REPLIES, PURCHASE_COLUMNS, PURCHASE_ORDERS
 from vendorlens.session import materialize
-from vendorlens.sources.tables import swap_in, table_exists
+from vendorlens.sources.tables import merge_by_key, read_merged, table_exists
 
 PARQUET = "parquet"
 
@@ -58,23 +58,6 @@ def _append_new(table: str, rows: DataFrame, keys: list[str]) -> None:
     rows.write.format(PARQUET).mode("append").saveAsTable(table)
 
 
-def _upsert(table: str, rows: DataFrame, keys: list[str]) -> None:
-    """Replace the table's rows for the keys in ``rows`` (NULL keys match
-    NULL keys)."""
-    spark = rows.sparkSession
-    rows = materialize(rows)
-    if not table_exists(spark, table):
-        rows.write.format(PARQUET).saveAsTable(table)
-        return
-    current = spark.table(table)
-    cond = None
-    for k in keys:
-        c = current[k].eqNullSafe(rows[k])
-        cond = c if cond is None else cond & c
-    kept = current.join(rows.select(*keys), cond, "left_anti")
-    swap_in(spark, table, kept.unionByName(rows.select(*current.columns)))
-
-
 # ---------------------------------------------------------------- ingest
 
 def ingest_purchases(spark: SparkSession, source: str, table: str, quarantine: str, checkpoint: str,
@@ -137,7 +120,7 @@ def vendor_daily_counts(spark: SparkSession, source: str, table: str, late_table
 
     def batch(df: DataFrame, batch_id: int) -> None:
         df = materialize(df)
-        _upsert(table, df.select(VENDOR, "order_date", "n_lines", "n_credit", "n_late"), [VENDOR, "order_date"])
+        merge_by_key(table, df.select(VENDOR, "order_date", "n_lines", "n_credit", "n_late"), [VENDOR, "order_date"])
 
     run(counts, checkpoint, batch, output_mode="update", tables=(table,))
     result = spark.table(table)
@@ -166,16 +149,16 @@ def parse_replies(spark: SparkSession, source: str, table: str, checkpoint: str,
     """One verdict per request, upserted as later attempts arrive."""
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        p = parsed_reply("response")
-        rows = df.select("request_id", "reply_id", "request_kind", "vendor", "model", "attempt",
+        p = F.col("_reply")
+        rows = df.withColumn("_reply", read_reply("response")).select("request_id", "reply_id", "request_kind", "vendor", "model", "attempt",
                          p["is_outlier"].alias("is_outlier"), p["outliers"].alias("outlier_item"),
-                         p["reason"].alias("reason"), reply_error("response").alias("error"))
+                         p["reason"].alias("reason"), p["error"].alias("error"))
         incoming = _best_reply(rows)
         session = df.sparkSession
         if table_exists(session, table):
-            stored = session.table(table).join(incoming.select("request_id"), "request_id", "left_semi")
+            stored = read_merged(session, table).join(incoming.select("request_id"), "request_id", "left_semi")
             incoming = _best_reply(incoming.unionByName(stored.select(*incoming.columns)))
-        _upsert(table, incoming, ["request_id"])
+        merge_by_key(table, incoming, ["request_id"])
 
     run(read_stream(spark, source, JUDGE_REPLIES, max_files), checkpoint, batch, tables=(table,))
     return spark.table(table).select(*VERDICT_COLUMNS)
@@ -210,11 +193,7 @@ def rescore_changed_vendors(spark: SparkSession, source: str, text_vectors: Data
             return
         lines = session.table(received).join(changed, VENDOR, "left_semi").drop("_batch")
         fresh = screen_purchase_rows(lines, text_vectors).select(*SCORED_STREAM_COLUMNS)
-        if not table_exists(session, scored):
-            materialize(fresh).write.format(PARQUET).saveAsTable(scored)
-            return
-        kept = session.table(scored).join(changed, VENDOR, "left_anti").select(*SCORED_STREAM_COLUMNS)
-        swap_in(session, scored, materialize(kept.unionByName(fresh)))
+        merge_by_key(scored, fresh, [VENDOR])
 
     run(read_stream(spark, source, PURCHASE_ORDERS, max_files), checkpoint, batch, tables=(received, scored))
-    return spark.table(scored)
+    return read_merged(spark, scored)
