@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vendorlens.llm.storage import saved
+from vendorlens.operators.joins import join_small
 
 LETTERS = "A-Za-zÀ-ÿ"
 # Words of a tile's side, and the most code points that a side may hold.
@@ -119,7 +120,7 @@ def near_words(counts: DataFrame, tile_words: int = TILE_WORDS) -> DataFrame:
               .select(F.explode(F.array("size", F.col("size") + 1)).alias("longer"), "words")
               .groupBy("longer").agg(F.sum("words").alias("words")))
     tiles = F.ceil(F.col("words") / side)
-    placed = (dealt.join(totals, "longer")
+    placed = (join_small(dealt, totals, "longer")  # most words share a few lengths, so they shouldn't be dealt by it
               .select("word", "n", "longer", "by_end", F.pmod(F.xxhash64(part), tiles).alias("tile")))
     place = ["longer", "by_end", "tile"]
     blocks = placed.groupBy(*place).agg(F.count("*").alias("words")).select(*place, F.ceil(F.col("words") / (side * 2)).alias("blocks"))
