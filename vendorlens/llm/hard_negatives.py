@@ -158,8 +158,10 @@ def measured_points(rows: DataFrame, anchors: Column, id: str, label: str, vecto
     given = given.where(F.col("id").isNotNull() & F.col("label").isNotNull() & finite)
     one = given.groupBy("id").agg(F.min(F.struct("label", "anchor", "vector")).alias("row")).select("id", "row.*")
     one = saved(one, "vectors")
-    width = one.agg(F.max(F.size("vector"))).first()[0] or 0
-    sample = one.orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).select("vector").toPandas()
+    width, n = one.agg(F.coalesce(F.max(F.size("vector")), F.lit(0)), F.count("*")).first()
+    # About twice the sample is drawn first, so that no task sorts more than that.
+    drawn = F.pmod(F.xxhash64("id"), F.lit(1_000_003)) < 2_000_006 * SAMPLE_ROWS / max(n, 1)
+    sample = one.where(drawn).orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).select("vector").toPandas()
     directions = reference_directions(in_units(matrix(sample["vector"], width), scale))
 
     def measure(batches):
