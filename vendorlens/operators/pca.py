@@ -73,7 +73,9 @@ class Moments:
         # Measured from the first vector, so that large values lose no digits in the sum.
         mean = x[0] + w @ (x - x[0]) / w.sum()
         centred = x - mean
-        return cls(float(w.sum()), mean, (centred * w[:, None]).T @ centred, x.min(axis=0), x.max(axis=0))
+        off = w @ centred  # what rounding of the mean left over
+        scatter = (centred * w[:, None]).T @ centred - np.outer(off, off) / w.sum()
+        return cls(float(w.sum()), mean, scatter, x.min(axis=0), x.max(axis=0))
 
     def merge(self, other: Moments) -> Moments:
         n, apart = self.n + other.n, other.mean - self.mean
@@ -84,7 +86,7 @@ class Moments:
     @property
     def std(self) -> np.ndarray:
         """Population std, exactly 0 for a dimension with one value."""
-        return np.where(self.low == self.high, 0.0, np.sqrt(np.diag(self.scatter) / self.n))
+        return np.where(self.low == self.high, 0.0, np.sqrt(np.clip(np.diag(self.scatter), 0.0, None) / self.n))
 
     def correlation(self) -> np.ndarray:
         std = self.std
