@@ -31,21 +31,29 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Texts without repeated line chunks; documents of which no word is left go."""
-    cut = remove_shared_chunks(docs, "removed_lines")
-    left = (F.col("removed_lines") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")
+    """Texts without repeated line chunks; documents of which no word is left go.
+
+    Null, empty and blank texts, of which no line was taken, stay as they are."""
+    removed = "removed_lines"
+    while removed in docs.columns:
+        removed += "_"
+    cut = remove_shared_chunks(docs, removed)
+    left = (F.col(removed) == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")
     return cut.where(left).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The document with the smallest id of each group; those without words stay."""
     return first_of_each_class(docs)
 
 
 def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that hold no passage of the benchmark; null and empty texts hold none."""
     return decontaminate(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Token ids of all documents in sequences; a null or empty text is an end mark alone."""
     return pack_texts(docs)
 
 

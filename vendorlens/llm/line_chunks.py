@@ -1,10 +1,12 @@
 """Remove blocks of lines that many documents share.
 
-Each line that holds a word forms a chunk with the next such line and any blank
-lines between them. So chunks overlap, and every shared block of two or more
-worded lines is made of shared chunks, wherever it stands and whatever stands
-around it. Chunks that occur again, anywhere, are compared byte by byte, and
-their lines are removed everywhere but at the chunk's first place.
+A rolling hash runs over the hashes of neighbouring lines, and its low points are
+boundaries. They depend on the lines around them alone, so a block that stands in
+two documents has the same boundaries in both, wherever it begins. A chunk reaches
+from one boundary to the next. Each chunk is also taken with the line before it and
+with the line behind it, so that matches grow to the ends of a shared block. Chunks
+that occur again, anywhere, are compared byte by byte; their lines are removed
+everywhere but at the first place, if enough of them stand in a row.
 """
 
 from __future__ import annotations
@@ -20,6 +22,10 @@ from pyspark.sql import functions as F
 from vendorlens.llm.storage import saved
 from vendorlens.llm.words import Words, mix, pieces, word_hashes
 
+# The least block to remove. Five lines always hold a whole chunk; shorter blocks, and
+# blocks of a few characters, are everyday lines such as imports and closing brackets.
+MIN_LINES, MIN_CHARS = 5, 100
+
 _CHUNKS = "doc_id long, hash long, first int, last int"
 
 
@@ -30,6 +36,32 @@ def _split_lines(texts: pa.Array) -> Words:
                  lines.offsets.to_numpy().astype(np.int64), encoded.dictionary)
 
 
+def _boundaries(rolling: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the rolling hash of a text is lower than a neighbour, and where its
+    chunks may grow: upwards and downwards.
+
+    The lower of any two neighbours is a boundary, as are a text's first and last
+    pair of lines. ``inside`` tells which pairs lie in one text.
+    """
+    higher_above, higher_below = np.zeros((2, len(rolling)), bool)
+    top, bottom = inside.copy(), inside.copy()
+    joined = inside[1:] & inside[:-1]
+    higher_above[1:] = joined & (rolling[:-1] > rolling[1:])
+    higher_below[:-1] = joined & (rolling[:-1] <= rolling[1:])
+    top[1:] &= ~joined
+    bottom[:-1] &= ~joined
+    return np.flatnonzero(higher_above | higher_below | top | bottom), higher_above, higher_below
+
+
+def _span_hashes(rolling: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Hashes of the lines ``first`` to ``last``, from those of their pairs."""
+    total = mix(rolling[first] + (last - first).astype(np.uint64))
+    for k in range(1, int((last - first).max(initial=0))):
+        more = first + k < last
+        total[more] = mix(total[more] + rolling[first[more] + k])
+    return total
+
+
 def _chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches):
         lines = _split_lines(piece.column("text"))
@@ -39,10 +71,17 @@ def _chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Blank lines count by their distance from the worded line before them.
         before = np.maximum.accumulate(np.where(blank, 0, np.arange(len(hashes))))
         gaps = np.cumsum(np.where(blank, mix(hashes + mix(np.arange(len(hashes)) - before + 1)), np.uint64(0)), dtype=np.uint64)
-        first, last = worded[:-1], worded[1:]
-        inside = text_of[first] == text_of[last]
-        first, last = first[inside], last[inside]
-        total = mix(mix(hashes[first]) + hashes[last] + mix(gaps[last] - gaps[first]))
+        above, below = worded[:-1], worded[1:]
+        rolling = mix(mix(hashes[above]) + hashes[below] + mix(gaps[below] - gaps[above]))
+        border, up, down = _boundaries(rolling, text_of[above] == text_of[below])
+        first, last = border[:-1], border[1:] + 1
+        whole = text_of[worded[first]] == text_of[worded[last]]
+        first, last = first[whole], last[whole]
+        up, down = up[first], down[last - 1]
+        first, last = (np.concatenate([first, first[up] - 1, first[down]]),
+                       np.concatenate([last, last[up], last[down] + 1]))
+        total = _span_hashes(rolling, first, last)
+        first, last = worded[first], worded[last]
         text = text_of[first]
         yield pa.RecordBatch.from_arrays([
             piece.column("doc_id").take(pa.array(text)), pa.array(total.view(np.int64)),
@@ -61,16 +100,32 @@ def _shared_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                                           pa.array([t for _, t in seen], pa.string())], names=["hash", "chunk"])
 
 
+def _repeated_lines(lines: list[str], chunks: list[dict]) -> set[int]:
+    """Lines of the runs of repeated chunks that are large enough to go."""
+    runs: list[list[int]] = []
+    for first, last in sorted((c["first"], c["last"]) for c in chunks if c["later"]):
+        # Neighbouring chunks of one block have a pair of lines in common.
+        if runs and first <= runs[-1][1] - 2:
+            runs[-1][1] = max(runs[-1][1], last)
+        else:
+            runs.append([first, last])
+    gone: set[int] = set()
+    for first, last in runs:
+        worded = [line for line in lines[first:last] if line.strip(" \t\r\x0b\x0c")]
+        if len(worded) >= MIN_LINES and sum(map(len, worded)) >= MIN_CHARS:
+            gone.update(range(first, last))
+    return gone
+
+
 def _without(text_at: int, chunks_at: int):
     """Drop the lines of repeated chunks; the last column becomes their number."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, removed = batch.column(text_at).to_pylist(), [0] * len(batch)
             for i, chunks in enumerate(batch.column(chunks_at).to_pylist()):
-                later = [c for c in chunks or () if c["later"]]
-                if later:
+                if chunks and any(c["later"] for c in chunks):
                     lines = texts[i].split("\n")
-                    gone = {k for c in later for k in range(c["first"], c["last"])}
+                    gone = _repeated_lines(lines, chunks)
                     texts[i] = "\n".join(line for k, line in enumerate(lines) if k not in gone)
                     removed[i] = len(gone)
             columns = list(batch.columns)
@@ -85,12 +140,16 @@ def remove_shared_chunks(docs: DataFrame, removed: str = "removed_lines") -> Dat
     """``docs`` with the repeated chunks taken out of ``text``, and the number of
     lines taken from each in the new column ``removed``.
 
-    The first place of a chunk is in the smallest ``doc_id``; it stays, but for
-    lines that also belong to a chunk with an earlier place. A null text stays
-    null, an empty one empty, and a text may become empty. Rows without
-    ``doc_id`` stay as they are. Single lines between others always stay, as do
-    blank lines at a block's ends and chunks whose hashes agree but not their
-    bytes. Other columns are kept, whatever their names.
+    Every line goes that lies in a block of ``MIN_LINES`` lines with words and
+    ``MIN_CHARS`` characters that stands at an earlier place, in a smaller
+    ``doc_id`` or further up. Shorter blocks stay, unless chunks known from
+    several earlier places overlap to make up that size.
+
+    A null text stays null, an empty one empty, and a text may become empty. Rows
+    without ``doc_id`` stay as they are; an empty table gives no rows. Blank lines
+    at a block's ends stay, as do chunks whose hashes agree but not their bytes.
+    Other columns are kept, whatever their names. A text is read whole, however
+    long it is.
     """
     named = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
     id_, text = (f"c{docs.columns.index(c)}" for c in ("doc_id", "text"))
