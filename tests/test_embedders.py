@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import sys
+from hashlib import md5
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from vendorlens.functions.hashing import TokenHasher
 from vendorlens.operators.backends import REPLY_SCHEMA, chat_request, embeddings_request
 from vendorlens.operators.embedders import BatchEmbedder, HashingEmbedder, embed_distinct, register_sql_function
 
@@ -30,6 +33,20 @@ def test_hashing_known_value_and_laws(spark):
     assert len(red) == 1
 
 
+def test_tokens_are_hashed_once():
+    """Vectors by the definition, from one hash for each distinct token and dimension."""
+    lists = [["red", "anvil", "red"], None, [], ["anvil"], ["7", "red"]]
+    hasher = TokenHasher(4)
+    hash_one, hashed = hasher._hashes, []
+    hasher._hashes = lambda token: hashed.append(token) or hash_one(token)
+    want = [None if tokens is None else
+            [sum(int(md5(f"{t}:{j}".encode()).hexdigest()[:4], 16) / 32768 - 1 for t in tokens) for j in range(4)] for tokens in lists]
+    column = pa.array(lists, pa.list_(pa.string()))
+    assert hasher(column).to_pylist() == want and hasher(column[2:]).to_pylist() == want[2:]
+    assert sorted(hashed[:3]) == ["7", "anvil", "red"] and len(hashed) == 6
+    assert hasher(column[:0]).to_pylist() == [] and hasher(column[1:3]).to_pylist() == want[1:3]
+
+
 def test_sql_function_matches_column(spark):
     register_sql_function(spark, "hash_embed", HashingEmbedder())
     _texts(spark).createOrReplaceTempView("texts")

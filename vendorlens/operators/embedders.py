@@ -3,8 +3,7 @@
 An embedder turns a column of texts into a column of ``array<double>``.
 Two kinds exist:
 
-* :class:`HashingEmbedder`, the deterministic stand-in, is a native Spark
-  expression and needs no Python worker;
+* :class:`HashingEmbedder`, the deterministic stand-in, needs no service;
 * :class:`BatchEmbedder` wraps any client that maps a list of texts to a list
   of vectors (an embedding service). It runs in an iterator pandas UDF: the
   client is created once per task and called once per Arrow batch. A failed
