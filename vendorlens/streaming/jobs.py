@@ -119,7 +119,6 @@ def vendor_daily_counts(spark: SparkSession, source: str, table: str, late_table
         F.count_if(F.col("_late")).alias("n_late"))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df = materialize(df)
         merge_by_key(table, df.select(VENDOR, "order_date", "n_lines", "n_credit", "n_late"), [VENDOR, "order_date"])
 
     run(counts, checkpoint, batch, output_mode="update", tables=(table,))
