@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from vendorlens.llm.packing import pack_documents, pack_texts, plan_packing, reduce_by_dominance
+from vendorlens.llm.packing import _cut, pack_documents, pack_texts, plan_packing, reduce_by_dominance
 from vendorlens.llm.tokens import TOKENIZER_FILE, encoder, read_tokenizer
 
 ODD_TEXTS = [None, "", " \t\n", "It's 12% ½ ª µm² Σας İstanbul ǅ née", "don't'll 'S a b c\x1fd\x85e",
@@ -114,3 +114,9 @@ def test_documents(spark, sf001):
     texts = [(r.doc_id, r.text) for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()]
     sequences, tokens = check_packed(pack_documents(spark, sf001).collect(), texts, 2048)
     assert sequences <= 1.01 * tokens / 2048 + 1
+
+
+def test_texts_are_encoded_in_small_pieces():
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(3000)), "text": ["red anvil " * 100] * 3000})
+    rows = [b.num_rows for b in _cut(read_tokenizer(), 2048, 0)(iter([batch]))]
+    assert sum(rows) == 3000 and max(rows) < 1200
