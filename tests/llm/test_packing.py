@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from vendorlens.llm.packing import _cut, pack_documents, pack_texts, plan_packing, reduce_by_dominance
+from vendorlens.llm.packing import _cut, pack_documents, pack_texts, plan_packing, ranks, reduce_by_dominance
 from vendorlens.llm.tokens import TOKENIZER_FILE, encoder, read_tokenizer
 
 ODD_TEXTS = [None, "", " \t\n", "It's 12% ½ ª µm² Σας İstanbul ǅ née", "don't'll 'S a b c\x1fd\x85e",
@@ -29,6 +29,13 @@ def test_ids_equal_the_tokenizers():
     assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == plain_ids(ODD_TEXTS, 7)
 
 
+def test_remembered_parts_stand_for_whole_chunks():
+    encode = encoder(read_tokenizer())
+    for texts in (["don't -'s x.s 'llama <a| 12.5 Née", "a|<b"], ["'t -' s 'll ama < | . née 12 Née -'s '", "<| t <a|"]):
+        ids, offsets = encode(pa.array(texts), 7)
+        assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == plain_ids(texts, 7)
+
+
 def fewest(lengths, capacity):
     """The least number of sequences, by trying all placements."""
     lengths = sorted(lengths, reverse=True)
@@ -120,3 +127,19 @@ def test_texts_are_encoded_in_small_pieces():
     batch = pa.RecordBatch.from_pydict({"doc_id": list(range(3000)), "text": ["red anvil " * 100] * 3000})
     rows = [b.num_rows for b in _cut(read_tokenizer(), 2048, 0)(iter([batch]))]
     assert sum(rows) == 3000 and max(rows) < 1200
+
+
+def test_ranks_go_on_from_batch_to_batch():
+    seen = np.zeros(6, np.int64)
+    assert ranks(np.array([5, 2, 5, 5, 2]), seen).tolist() == [0, 0, 1, 2, 1]
+    assert ranks(np.array([2, 3, 5]), seen).tolist() == [2, 0, 3]
+
+
+def test_ids_are_not_shuffled(spark):
+    """Pieces of one length from several tasks find different places, without an exchange of their ids."""
+    texts = [(i, "red anvil " * (i % 7)) for i in range(300)]
+    packed = pack_texts(spark.createDataFrame(texts, "doc_id long, text string").repartition(5), 64)
+    check_packed(packed.collect(), texts, 64)
+    plan = packed._jdf.queryExecution().optimizedPlan().toString()
+    wide = [line for line in plan.splitlines() if "Window" in line or "Sort" in line or "Aggregate" in line]
+    assert wide and not any("ids#" in line for line in wide)

@@ -5,7 +5,8 @@ solved on that histogram, whose size the sequence length bounds. First the
 dominance reduction of Martello and Toth fixes sets of pieces that no other
 filling of their sequence can beat; best fit decreasing packs the rest. The
 solution is a short list of runs of equal sequences, and every piece finds its
-place from its rank among the pieces of its length.
+place from its rank among the pieces of its length. Pieces are ranked where they
+are cut, so their ids are neither sorted nor sent to another task.
 """
 
 from __future__ import annotations
@@ -27,8 +28,6 @@ from vendorlens.llm.words import pieces
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR = 0
-# Pieces ranked in one sorted run.
-RUN_ROWS = 1_000_000
 
 _PIECES = "doc_id long, piece int, start long, length long, ids array<int>"
 
@@ -129,8 +128,20 @@ def plan_packing(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> lis
     return reduce_by_dominance(left, capacity) + best_fit(left, capacity)
 
 
+def ranks(values: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """How many equal values came before each, those counted in ``seen`` included; adds to ``seen``."""
+    order = np.argsort(values, kind="stable")
+    found = np.bincount(values, minlength=len(seen))
+    nth = np.empty(len(values), np.int64)
+    nth[order] = np.arange(len(values)) - (np.cumsum(found) - found)[values[order]]
+    nth += seen[values]
+    seen += found
+    return nth
+
+
 def _cut(definition: str, capacity: int, separator: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(capacity + 1, np.int64)
         for piece in pieces(batches):
             ids, offsets = encoder(definition)(piece.column("text"), separator)
             sizes = np.diff(offsets)
@@ -144,28 +155,32 @@ def _cut(definition: str, capacity: int, separator: int):
                 "doc_id": piece.column("doc_id").take(pa.array(doc)),
                 "piece": pa.array(number, pa.int32()), "start": pa.array(start, pa.int64()),
                 "length": pa.array(length, pa.int64()),
-                "ids": pa.ListArray.from_arrays(pa.array(ends), pa.array(ids.view(np.int32)))})
+                "ids": pa.ListArray.from_arrays(pa.array(ends), pa.array(ids.view(np.int32))),
+                "nth": pa.array(ranks(length, seen))})
 
     return cut
 
 
 def token_pieces(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, separator: int = SEPARATOR,
                  tokenizer: str | None = None) -> DataFrame:
-    """Each document's ids and a separator, cut only where they exceed a sequence."""
+    """Each document's ids and a separator, cut only where they exceed a sequence.
+
+    ``nth`` counts the pieces of equal length that the same ``task`` cut before. Both
+    hold for one run of the plan, so save the rows before using them.
+    """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(_cut(read_tokenizer(tokenizer), capacity, separator), _PIECES)
+    cut = texts.mapInArrow(_cut(read_tokenizer(tokenizer), capacity, separator), _PIECES + ", nth long")
+    return cut.withColumn("task", F.spark_partition_id())
 
 
 def pack(cut: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to the rows of ``cut``, by their ``length``.
+    """Saved rows of :func:`token_pieces` with their ``sequence_id`` and ``offset``.
 
-    Rows that repeat are packed once each; rows of null length are left out,
-    and lengths beyond ``capacity`` are an error. The driver sees one count for
-    each length, never the rows.
+    The driver sees one count for each length, never the rows. Every task gets, for
+    each task that cut pieces, a count by length.
     """
-    counts = {r["length"]: r["count"] for r in cut.where("length IS NOT NULL").groupBy("length").count().collect()}
-    if counts and max(counts) > capacity:
-        raise ValueError(f"a piece of {max(counts)} tokens exceeds the sequence length {capacity}")
+    by_task = saved(cut.groupBy("task", "length").count(), "piece_counts")
+    counts = {r["length"]: r["n"] for r in by_task.groupBy("length").agg(F.sum("count").alias("n")).collect()}
     places, taken, sequence = [], dict.fromkeys(counts, 0), 0
     for run in plan_packing(counts, capacity):
         offset = 0
@@ -177,22 +192,18 @@ def pack(cut: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
         sequence += run.repeat
     runs = cut.sparkSession.createDataFrame(
         places, "length long, first long, last long, each long, sequence long, place long")
-    # Ranks among equal lengths, counted in several runs where a length is common.
-    salts = max(4, -(-max(counts.values(), default=0) // RUN_ROWS))
-    salted = cut.where("length IS NOT NULL").withColumn(
-        "salt", F.pmod(F.xxhash64(*[c for c in cut.columns if c != "length"]), F.lit(salts)))
-    before = Window.partitionBy("length").orderBy("salt").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (salted.groupBy("length", "salt").count()
-              .select("length", "salt", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("ranked")))
-    order = Window.partitionBy("length", "salt").orderBy(*[c for c in cut.columns if c != "length"])
-    ranked = (salted.withColumn("nth", F.row_number().over(order) - 1)
-              .join(F.broadcast(starts), ["length", "salt"])  # a few rows for each length
-              .withColumn("rank", F.col("nth") + F.col("ranked")))
+    # A piece's rank among all of its length: those of earlier tasks, and those before it in its own.
+    before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (by_task.select("task", F.col("length").cast("int").alias("length"), F.coalesce(F.sum("count").over(before), F.lit(0)).alias("n"))
+               .groupBy("task").agg(F.map_from_entries(F.collect_list(F.struct("length", "n"))).alias("earlier")))
+    ranked = (cut.join(F.broadcast(earlier), "task")
+              .withColumn("rank", F.col("nth") + F.col("earlier")[F.col("length").cast("int")]).drop("earlier"))
     # The runs number a few for each length, whatever the number of documents.
     placed = ranked.join(F.broadcast(runs), ["length"]).where("rank >= first AND rank < last")
     nth = F.col("rank") - F.col("first")
     return placed.select(
-        *cut.columns, (F.col("sequence") + F.floor(nth / F.col("each"))).alias("sequence_id"),
+        *[c for c in cut.columns if c not in ("task", "nth")],
+        (F.col("sequence") + F.floor(nth / F.col("each"))).alias("sequence_id"),
         (F.col("place") + F.pmod(nth, F.col("each")) * F.col("length")).alias("offset"))
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +52,7 @@ class Encoder:
         ids = self.known.get(part)
         if ids is None:
             shown = part if part.isascii() else self.bytes.pre_tokenize_str(part)[0][0]
-            ids = np.array([t.id for t in self.model.tokenize(shown)], np.uint32).tobytes()
+            ids = array("I", [t.id for t in self.model.tokenize(shown)]).tobytes()
             if len(self.known) >= MEMORY:
                 self.known.clear()
             self.known[part] = ids
@@ -59,7 +60,10 @@ class Encoder:
 
     def _chunks(self, chunks: list[str]) -> list[bytes]:
         plain, part, parts = _PLAIN.fullmatch, self._part, _PARTS.findall
-        out = [b"".join(map(part, parts(c.lower()))) if plain(c) else None for c in chunks]
+        out = list(map(self.known.get, chunks))  # most chunks are a single part that is known
+        for i, ids in enumerate(out):
+            if ids is None and plain(chunks[i]):
+                out[i] = b"".join(map(part, parts(chunks[i].lower())))
         rest = [i for i, ids in enumerate(out) if ids is None]
         found = self.tokenizer.encode_batch_fast([chunks[i] for i in rest], add_special_tokens=False)
         for i, encoding in zip(rest, found):
