@@ -172,3 +172,12 @@ def test_merge_rewrites_only_the_parts_of_its_keys(spark):
     assert len(before) - 3 <= len(kept) < len(before)
     with pytest.raises(ValueError, match="partitioned"):
         tables.swap_in(spark, name, spark.table(name))
+
+
+def test_merge_with_the_distinct_keys_at_hand(spark):
+    name = f"{scratch_database(spark)}.merged"
+    tables.merge_by_key(name, spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], "k string, v long"), ["k"])
+    rows = spark.createDataFrame([("a", 5), ("a", 6), (None, 7)], "k string, v long")
+    tables.merge_by_key(name, rows, ["k"], distinct_keys=rows.select("k").distinct())
+    found = {tuple(r) for r in tables.read_merged(spark, name).select("k", "v").collect()}
+    assert found == {("a", 5), ("a", 6), ("b", 3), (None, 7)}

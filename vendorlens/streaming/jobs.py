@@ -192,7 +192,7 @@ def rescore_changed_vendors(spark: SparkSession, source: str, text_vectors: Data
             return
         lines = session.table(received).join(changed, VENDOR, "left_semi").drop("_batch")
         fresh = screen_purchase_rows(lines, text_vectors).select(*SCORED_STREAM_COLUMNS)
-        merge_by_key(scored, fresh, [VENDOR])
+        merge_by_key(scored, fresh, [VENDOR], distinct_keys=changed)
 
     run(read_stream(spark, source, PURCHASE_ORDERS, max_files), checkpoint, batch, tables=(received, scored))
     return read_merged(spark, scored)
