@@ -215,7 +215,8 @@ def pack_texts(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, separator: int
     document before it), ``length``, ``ids``, ``sequence_id`` and ``offset``. The
     ``ids`` of a sequence's rows, by ``offset``, are the sequence. A null or empty
     text is its separator alone. Rows that repeat are packed once each, and an
-    empty table gives no rows.
+    empty table gives no rows. Which of several pieces of one length goes where
+    depends on how Spark splits ``docs`` into tasks.
     """
     return pack(saved(token_pieces(docs, capacity, separator, tokenizer), "pieces"), capacity)
 
