@@ -95,3 +95,26 @@ def test_gradients_match_small_steps():
         weight[at] -= 2e-5
         assert (up - loss()) / 2e-5 == pytest.approx(change[at], abs=1e-6)
         weight[at] += 1e-5
+
+
+def test_attention_learns_from_texts_beyond_the_start(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "START_TEXTS", 1)
+    seen = []
+    monkeypatch.setattr(scoring, "train", lambda *args: seen.append(train(*args, steps=3)) or seen[-1])
+    start = []
+    learn = scoring.learn_from_all
+    monkeypatch.setattr(scoring, "learn_from_all", lambda df, model, kind: (start.append(model.attention.out.copy()), learn(df, model, kind)))
+    # Made up for this test: the first word of a text decides all that follow.
+    texts = [(i, " ".join([w] + ["then", w] * 60)) for i, w in enumerate(["red", "blue", "green", "old"] * 30)]
+    score_texts(spark.createDataFrame(texts, "doc_id long, text string"), F.lit(True)).collect()
+    assert np.abs(seen[0].attention.out - start[0]).max() > 0.01
+
+
+def test_learning_goes_on_from_all_texts():
+    model, ids = small_model(steps=1)
+    offsets = np.arange(0, 3601, 90)
+    before = model.scores(ids, offsets).sum()
+    assert model.learn(ids, offsets) == 40 * 3
+    for _ in range(20):
+        model.learn(ids, offsets)
+    assert model.scores(ids, offsets).sum() > before

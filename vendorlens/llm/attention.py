@@ -151,19 +151,41 @@ class Attention:
         states = (error @ self.out.T).reshape(state.shape)
         pull = states @ value.swapaxes(1, 2)
         pull = weights * (pull - (pull * weights).sum(axis=2, keepdims=True))
-        found = []
+        found, cells = [], np.arange(WIDTH)
         for at, change in ((seen[:, -SCORED:], pull @ key), (seen, pull.swapaxes(1, 2) @ query), (seen, weights.swapaxes(1, 2) @ states)):
-            found.append(np.zeros_like(self.query))
-            np.add.at(found[-1], at.ravel(), change.reshape(-1, WIDTH))
+            sums = np.bincount((at.reshape(-1, 1) * WIDTH + cells).ravel(), change.ravel(), minlength=self.query.size)
+            found.append(sums.astype(self.query.dtype).reshape(self.query.shape))
         far = np.bincount(BACK[BACK >= 0], pull.sum(axis=0)[BACK >= 0], minlength=SEEN)
         return [*found, far, state.reshape(-1, WIDTH).T @ error]
 
 
 class LanguageModel:
-    """Scores texts given as ids."""
+    """Learns from texts given as ids, and scores them.
+
+    Each weight's steps shrink with the sum of its squared changes so far."""
 
     def __init__(self, tables: Tables, attention: Attention):
         self.tables, self.attention = tables, attention
+        self.squares = [np.full_like(w, 1e-7) for w in vars(attention).values()]
+
+    def step(self, places: np.ndarray, seen: np.ndarray, scored: np.ndarray, real: np.ndarray) -> None:
+        """Fit the attention a little better to some windows."""
+        before = self.tables.of_class[seen[:, -SCORED:].ravel()]
+        wanted = self.tables.class_of[places[scored.ravel()]]
+        changes = self.attention.gradients(seen, before, wanted, real)
+        for weight, square, change in zip(vars(self.attention).values(), self.squares, changes):
+            square += change ** 2
+            weight -= 0.1 * change / np.sqrt(square)
+
+    def learn(self, ids: np.ndarray, offsets: np.ndarray, seed: int = 29) -> int:
+        """Learn from each window of some texts once, in mixed order. Returns how many there are."""
+        places = self.tables.place[ids]
+        seen, scored, real = windows(places, offsets, len(self.tables.class_of) - 1)
+        order = np.random.default_rng(seed).permutation(len(seen))
+        for i in range(0, len(order), BATCH):
+            rows = order[i:i + BATCH]
+            self.step(places, seen[rows], scored[rows], real[rows])
+        return len(seen)
 
     def batches(self, places: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, ...]]:
         seen, scored, real = windows(places, offsets, len(self.tables.class_of) - 1)
@@ -185,22 +207,14 @@ class LanguageModel:
         return (sums[offsets[1:]] - sums[offsets[:-1]]) / np.log(10)
 
 
-def train(counts: Counts, ids: np.ndarray, offsets: np.ndarray, steps: int = 400, batch: int = 128, seed: int = 29) -> LanguageModel:
-    """Fit the attention to sample texts, on top of a corpus's counts."""
+def train(counts: Counts, ids: np.ndarray, offsets: np.ndarray, steps: int = 400, batch: int = BATCH, seed: int = 29) -> LanguageModel:
+    """Fit the attention to some texts, on top of a corpus's counts."""
     tables = Tables(counts)
     model = LanguageModel(tables, Attention.fresh(len(tables.class_of), tables.of_class.shape[1], seed))
     places = tables.place[ids]
     seen, scored, real = windows(places, offsets, len(tables.class_of) - 1)
-    if not len(seen):
-        return model
-    weights = list(vars(model.attention).values())
-    squares = [np.full_like(w, 1e-7) for w in weights]
     rng = np.random.default_rng(seed)
-    for _ in range(steps):
+    for _ in range(steps if len(seen) else 0):
         rows = rng.integers(0, len(seen), batch)
-        before = tables.of_class[seen[rows, -SCORED:].ravel()]
-        wanted = tables.class_of[places[scored[rows].ravel()]]
-        for weight, square, change in zip(weights, squares, model.attention.gradients(seen[rows], before, wanted, real[rows])):
-            square += change ** 2
-            weight -= 0.1 * change / np.sqrt(square)
+        model.step(places, seen[rows], scored[rows], real[rows])
     return model

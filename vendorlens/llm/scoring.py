@@ -2,15 +2,17 @@
 
 Each text gets its log probability under a causal self-attention model over
 subword ids, and a base score from plain word counts to compare it with. Counts
-of words, ids and pairs of ids cover all texts to learn from; only the attention
-is fitted to a sample. Words of a text are looked up in two ways: the most
+of words, ids and pairs of ids cover all texts to learn from, and the attention
+learns from each of them: it starts on a few texts, then every task goes on with
+its own, and the mean of their weights is kept. Words of a text are looked up in two ways: the most
 frequent ones where the text is read, all others by a join with their counts, so
 that no table of words has to fit into a task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import copy
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +29,10 @@ from vendorlens.llm.words import PIECE_BYTES, pieces, split_words
 END = 0
 # Words whose counts all tasks hold, and ids whose pairs are counted.
 FREQUENT_WORDS, FREQUENT_IDS = 1 << 17, 2048
-# Texts and ids that the attention is fitted to, at most.
-SAMPLE_TEXTS, SAMPLE_IDS = 2000, 1_000_000
+# Texts and ids that the attention starts on, at most, before it learns from all.
+START_TEXTS, START_IDS = 2000, 1_000_000
+# Tasks that add up the weights which all others arrive at.
+MERGE_TASKS = 16
 
 _ENCODED = ("row long, doc_id long, learn boolean, n_tokens long, n_known long, logs double, "
             "rare array<struct<word: string, times: int>>, ids binary")
@@ -94,44 +98,93 @@ def joined_ids(column: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray
     return np.frombuffer(data, kind)[offsets[0]:offsets[-1]], (offsets - offsets[0]).astype(np.int64)
 
 
-def id_counts(encoded: DataFrame, frequent: np.ndarray, n_ids: int) -> Counts:
-    """Counts of all ids, and of pairs of neighbours among the frequent ones.
+def table_sums(encoded: DataFrame, kind: np.dtype, size: int, add: Callable[[np.ndarray, np.ndarray, np.ndarray], None]) -> np.ndarray:
+    """What ``add`` puts into a table for all texts, given ids and where each text's begin.
 
-    Each task adds up its texts in tables of fixed size; so is what the driver gets.
+    Each task adds up its texts in a table of fixed size; so is what the driver gets.
     """
-    width, kind = len(frequent), id_type(n_ids)
-    place = Counts(np.zeros(n_ids), frequent, np.empty(0)).place
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(n_ids + width * width, np.int64)
+        found = np.zeros(size, np.int64)
         for batch in batches:
-            ids, offsets = joined_ids(batch.column("ids"), kind)
-            found[:n_ids] += np.bincount(ids, minlength=n_ids)
-            at = place[ids]
-            pair = (at[:-1] < width) & (at[1:] < width)
-            pair[offsets[1:-1] - 1] = False  # not from one text to the next
-            keys, n = np.unique(at[:-1][pair] * width + at[1:][pair], return_counts=True)
-            found[n_ids + keys] += n
+            add(found, *joined_ids(batch.column("ids"), kind))
         keys = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(found[keys], pa.int64())], names=["key", "n"])
 
     sums = encoded.select("ids").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
-    total = np.zeros(n_ids + width * width)
+    total = np.zeros(size)
     total[sums.column("key").to_numpy()] = sums.column("n").to_numpy()
-    return Counts(total[:n_ids], frequent, total[n_ids:].reshape(width, width))
+    return total
+
+
+def id_counts(encoded: DataFrame, n_ids: int) -> Counts:
+    """Counts of all ids, and of pairs of neighbours among the ``FREQUENT_IDS`` most frequent ones."""
+    kind = id_type(n_ids)
+
+    def add_ids(found: np.ndarray, ids: np.ndarray, offsets: np.ndarray) -> None:
+        found += np.bincount(ids, minlength=n_ids)
+
+    total = table_sums(encoded, kind, n_ids, add_ids)
+    frequent = np.sort(np.argsort(-total, kind="stable")[:min(FREQUENT_IDS, np.count_nonzero(total))])
+    width, place = len(frequent), Counts(total, frequent, np.empty(0)).place
+
+    def add_pairs(found: np.ndarray, ids: np.ndarray, offsets: np.ndarray) -> None:
+        at = place[ids]
+        pair = (at[:-1] < width) & (at[1:] < width)
+        pair[offsets[1:-1] - 1] = False  # not from one text to the next
+        keys, n = np.unique(at[:-1][pair] * width + at[1:][pair], return_counts=True)
+        found[keys] += n
+
+    return Counts(total, frequent, table_sums(encoded, kind, width * width, add_pairs).reshape(width, width))
+
+
+def learn_from_all(encoded: DataFrame, model: LanguageModel, kind: np.dtype) -> None:
+    """Let ``model`` learn from every text once.
+
+    All tasks start with its weights and go on with their own texts. Their weights
+    are averaged, each task's by the number of windows it learned from.
+    """
+    schema = "windows long, weights binary"
+
+    def row(windows: int, weights: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([windows], pa.int64()), pa.array([weights.astype(np.float32).tobytes()], pa.binary())],
+                                          names=["windows", "weights"])
+
+    def mean(rows: Iterable[pa.RecordBatch]) -> tuple[int, np.ndarray]:
+        windows, total = 0, np.zeros(sum(w.size for w in vars(model.attention).values()))
+        for batch in rows:
+            for n, weights in zip(batch.column("windows").to_pylist(), batch.column("weights")):
+                windows += n
+                total += n * np.frombuffer(weights.as_buffer(), np.float32).astype(np.float64)
+        return windows, total / max(windows, 1)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, windows = copy.deepcopy(model), 0  # a worker may run several tasks
+        for piece in pieces(batches, "ids", PIECE_BYTES):
+            windows += own.learn(*joined_ids(piece.column("ids"), kind))
+        yield row(windows, np.concatenate([w.ravel() for w in vars(own.attention).values()]))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield row(*mean(batches))
+
+    learned = encoded.select("ids").mapInArrow(learn, schema).repartition(MERGE_TASKS).mapInArrow(merge, schema)
+    windows, weights = mean(learned.toArrow().to_batches())
+    if windows:
+        for weight in vars(model.attention).values():
+            weight[...] = weights[:weight.size].reshape(weight.shape)
+            weights = weights[weight.size:]
 
 
 def fit_model(encoded: DataFrame, n_ids: int, n_learn: int) -> LanguageModel:
-    """A model of the ``n_learn`` texts to learn from. A hash of the row draws the sample."""
+    """A model of the ``n_learn`` texts to learn from. A hash of the row draws those it starts on."""
     learn, kind = encoded.where("learn"), id_type(n_ids)
-    # About twice the sample is drawn first, so that no task sorts more than that.
-    drawn = F.pmod(F.xxhash64("row"), F.lit(1_000_003)) < 2_000_006 * SAMPLE_TEXTS / max(n_learn, 1)
-    sample = learn.select("row", "ids").where(drawn).orderBy(F.xxhash64("row")).limit(SAMPLE_TEXTS).toArrow().column("ids").combine_chunks()
-    ids, offsets = joined_ids(sample, kind) if len(sample) else (np.empty(0, kind), np.zeros(1, np.int64))
-    often = np.bincount(ids, minlength=n_ids)
-    frequent = np.sort(np.argsort(-often, kind="stable")[:min(FREQUENT_IDS, np.count_nonzero(often))])
-    texts = max(1, np.searchsorted(offsets, SAMPLE_IDS, side="right") - 1)
-    return train(id_counts(learn, frequent, n_ids), ids, offsets[:texts + 1])
+    # About twice as many are drawn first, so that no task sorts more than that.
+    drawn = F.pmod(F.xxhash64("row"), F.lit(1_000_003)) < 2_000_006 * START_TEXTS / max(n_learn, 1)
+    start = learn.select("row", "ids").where(drawn).orderBy(F.xxhash64("row")).limit(START_TEXTS).toArrow().column("ids").combine_chunks()
+    ids, offsets = joined_ids(start, kind) if len(start) else (np.empty(0, kind), np.zeros(1, np.int64))
+    texts = max(1, np.searchsorted(offsets, START_IDS, side="right") - 1)
+    model = train(id_counts(learn, n_ids), ids, offsets[:texts + 1])
+    learn_from_all(learn, model, kind)
+    return model
 
 
 def model_scores(encoded: DataFrame, model: LanguageModel, n_ids: int) -> DataFrame:
