@@ -50,11 +50,14 @@ class TokenHasher:
         """A vector for each list; null for a null one."""
         tokens = lists.flatten().dictionary_encode()
         hashes = b"".join(map(self._hashes, tokens.dictionary.to_pylist()))
-        each = np.frombuffer(hashes, ">u2").reshape(-1, self.dims) / 32768.0 - 1.0
-        sums = np.zeros((len(tokens) + 1, self.dims))
-        np.cumsum(each[tokens.indices.to_numpy(zero_copy_only=False)], axis=0, out=sums[1:])
-        ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
-        vectors = np.diff(sums[np.append(0, ends)], axis=0)
+        each = np.frombuffer(hashes, ">u2").reshape(-1, self.dims).T / 32768.0 - 1.0
+        # One dimension after another, so that sums run along neighbours in memory.
+        ends = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)))
+        vectors, at = np.empty((len(lists), self.dims)), tokens.indices.to_numpy(zero_copy_only=False)
+        sums = np.zeros(len(tokens) + 1)
+        for j, values in enumerate(np.ascontiguousarray(each)):
+            np.cumsum(values[at], out=sums[1:])
+            vectors[:, j] = np.diff(sums[ends])
         offsets = pa.array(np.arange(len(lists) + 1) * self.dims, pa.int32())
         return pa.ListArray.from_arrays(offsets, pa.array(vectors.ravel()), mask=lists.is_null())
 
