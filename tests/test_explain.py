@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,6 +100,21 @@ def test_batches_change_only_their_number(spark, sf001, scored):
     assert (found[10 ** 6].n_batches == 1).all() and found[60].n_batches.sum() == len(parts)
 
 
+def test_batches_are_handed_on_while_items_arrive():
+    taken = []
+
+    def frames():
+        for i in range(4):
+            taken.append(i)
+            yield pd.DataFrame({"vendor": ["a"] * 3 + ["b"] * (i == 3), "share": 0, "item": ["one", "two", "six"] + ["ten"] * (i == 3)})
+
+    filled = review._fill_batches(7)(frames())
+    assert next(filled)["products"].tolist() == [["one", "two"]] and taken == [0]
+    rest = pd.concat(filled)
+    assert rest["products"].tolist() == [["six", "one"], ["two", "six"], ["one", "two"], ["six", "one"], ["two", "six"], ["ten"]]
+    assert rest["vendor"].tolist() == ["a"] * 5 + ["b"]
+
+
 def test_review_starts_from_the_saved_table(spark, sf001, monkeypatch):
     db = scratch_database(spark)
     verdicts = pipeline.detect_from_catalog(spark, sf001, db).collect()

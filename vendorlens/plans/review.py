@@ -137,20 +137,22 @@ def review_saved(spark: SparkSession, database: str, judge) -> DataFrame:
 
 
 def _fill_batches(max_chars: int):
-    """Cut lists of items into batches whose lines fit ``max_chars``."""
+    """Cut items into batches whose lines fit ``max_chars``. Items of one vendor
+    and share follow each other; only the batch being filled is held."""
     def fill(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last, batch, size = None, [], 0
         for frame in frames:
             rows = []
-            for vendor, items in zip(frame["vendor"], frame["products"]):
-                batch, size = [], 0
-                for item in items:
-                    if batch and size + 1 + len(item) > max_chars:
-                        rows.append((vendor, batch))
-                        batch, size = [], 0
-                    size += len(item) + bool(batch)
-                    batch.append(item)
-                rows.append((vendor, batch))
+            for *group, item in zip(frame["vendor"], frame["share"], frame["item"]):
+                if batch and (group != last or size + 1 + len(item) > max_chars):
+                    rows.append((last[0], batch))
+                    batch, size = [], 0
+                size += len(item) + bool(batch)
+                batch.append(item)
+                last = group
             yield pd.DataFrame(rows, columns=["vendor", "products"])
+        if batch:
+            yield pd.DataFrame([(last[0], batch)], columns=["vendor", "products"])
 
     return fill
 
@@ -167,9 +169,9 @@ def product_batches(scored: DataFrame, max_chars: int = 8000) -> DataFrame:
     items = (scored.where(F.col(DESCRIPTION).isNotNull()).join(vendors, VENDOR, "left_semi")
              .select(F.col(VENDOR).alias("vendor"), F.col(DESCRIPTION).alias("item")).distinct())
     sizes = items.groupBy("vendor").agg(F.ceil(F.sum(F.char_length("item") + 1) / (max_chars * SHARE_BATCHES)).alias("shares"))
-    shares = (items.join(sizes, "vendor").groupBy("vendor", F.pmod(F.xxhash64("item"), "shares").alias("share"))
-              .agg(F.array_sort(F.collect_list("item")).alias("products")))
-    return shares.select("vendor", "products").mapInPandas(_fill_batches(max_chars), "vendor string, products array<string>")
+    shares = (items.join(sizes, "vendor").select("vendor", F.pmod(F.xxhash64("item"), "shares").alias("share"), "item")
+              .repartition("vendor", "share").sortWithinPartitions("vendor", "share", "item"))
+    return shares.mapInPandas(_fill_batches(max_chars), "vendor string, products array<string>")
 
 
 def merge_verdicts(replies: DataFrame) -> DataFrame:
