@@ -150,10 +150,12 @@ class Attention:
         error *= real.reshape(-1, 1) / max(real.sum(), 1)
         states = (error @ self.out.T).reshape(state.shape)
         pull = states @ value.swapaxes(1, 2)
-        pull = weights * (pull - (pull * weights).sum(axis=2, keepdims=True))
-        found, cells = [], np.arange(WIDTH)
-        for at, change in ((seen[:, -SCORED:], pull @ key), (seen, pull.swapaxes(1, 2) @ query), (seen, weights.swapaxes(1, 2) @ states)):
-            sums = np.bincount((at.reshape(-1, 1) * WIDTH + cells).ravel(), change.ravel(), minlength=self.query.size)
+        pull -= (pull * weights).sum(axis=2, keepdims=True)
+        pull *= weights
+        cells = np.arange(self.query.size).reshape(self.query.shape).take(seen, axis=0)
+        found = []
+        for at, change in ((cells[:, -SCORED:], pull @ key), (cells, pull.swapaxes(1, 2) @ query), (cells, weights.swapaxes(1, 2) @ states)):
+            sums = np.bincount(at.ravel(), change.ravel(), minlength=self.query.size)
             found.append(sums.astype(self.query.dtype).reshape(self.query.shape))
         far = np.bincount(BACK[BACK >= 0], pull.sum(axis=0)[BACK >= 0], minlength=SEEN)
         return [*found, far, state.reshape(-1, WIDTH).T @ error]
